@@ -20,7 +20,7 @@ loss.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -165,18 +165,20 @@ def fit_rank1(
     rating_col: str = "rating",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     on_iteration: Callable[[int, Rank1Model], None] | None = None,
+    callback_iterations: Collection[int] | None = None,
     cache_input: bool = True,
 ) -> Rank1Model:
     """Fit the rank-1 model on ``ratings`` (every row trains, repeats count).
 
     The training rows are cached; one pass estimates how many users and
     products there are, which decides once whether each factor table is small
-    enough to broadcast (the sets never change between iterations). Every
-    factor table is written out as soon as it is computed, which keeps each
-    step's plan short and means a lost executor never replays earlier steps.
-    Only the latest pair is kept. ``on_iteration(i, model)`` is called after each
-    iteration with the current factors, for example to record an error per
-    iteration count. Pass ``cache_input=False`` when ``ratings`` is already
+    enough to broadcast (the sets never change between iterations). Each
+    iteration is one job that computes ``v`` and writes the new ``u``; the
+    written factors keep every plan short and mean a lost executor never
+    replays earlier iterations. Only the latest factors are kept.
+    ``on_iteration(i, model)`` is called after each iteration in
+    ``callback_iterations`` (default: all) with the current factors, for
+    example to record an error per iteration count. Pass ``cache_input=False`` when ``ratings`` is already
     cached or written out, for example a training split shared by several fits.
     """
     if iterations < 1:
@@ -199,6 +201,7 @@ def fit_rank1(
             reg, max_broadcast_rows,
         )
 
+    watch = None if callback_iterations is None else set(callback_iterations)
     u = None
     kept: list[DataFrame] = []
     for i in range(1, iterations + 1):
@@ -213,11 +216,14 @@ def fit_rank1(
             )
         else:
             v = step(u, "u", n_users, user_col, product_col, "v")
-        v = materialize(v)
+        report = on_iteration is not None and (watch is None or i in watch)
+        if i == iterations or report:
+            v = materialize(v)
+        # Otherwise v stays a plan: it is computed inside the job that writes u.
         u = materialize(step(v, "v", n_products, product_col, user_col, "u"))
         release(*kept)
-        kept = [v, u]
-        if on_iteration is not None:
+        kept = [u, v]
+        if report:
             on_iteration(
                 i, Rank1Model(u, v, n_users, n_products, user_col, product_col, max_broadcast_rows)
             )

@@ -22,48 +22,27 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
     return spark.sparkContext.getCheckpointDir() is not None
 
 
-_written: dict[int, str] = {}
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     With a checkpoint folder (``spark.checkpoint.dir``, shared storage on a
-    cluster) the rows are written there as Parquet in one job and read back, so
-    later plans start from a short scan and a lost executor never replays
-    earlier work. Without one, the rows are persisted to memory and disk, which
-    keeps results right but recomputes from lineage after a loss.
+    cluster) the rows are checkpointed there, so later plans start from the
+    saved rows and a lost executor never replays earlier work. Without one,
+    the rows are persisted to memory and disk, which keeps results right but
+    recomputes from lineage after a loss.
     """
-    spark = df.sparkSession
-    root = spark.sparkContext.getCheckpointDir()
-    if root:
-        path = f"{root.rstrip('/')}/shelfwise-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        frozen = spark.read.parquet(path)
-        _written[id(frozen)] = path
-        return frozen
+    if has_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
 
 
 def release(*frames: DataFrame | None) -> None:
-    """Free what :func:`materialize` kept: cached blocks, or the folder it wrote."""
+    """Drop cached blocks of frames kept by :func:`materialize` or ``persist``."""
     for df in frames:
-        if df is None:
-            continue
-        if df.is_cached:
+        if df is not None and df.is_cached:
             df.unpersist()
-        path = _written.pop(id(df), None)
-        if path is not None:
-            _delete_path(df.sparkSession, path)
-
-
-def _delete_path(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
 
 
 def join_lookup(

@@ -10,10 +10,12 @@ that cannot be read yields an ``error`` value instead of failing the job.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 # Elements that never have an end tag.
@@ -168,5 +170,7 @@ def extract_product_pages(pages: DataFrame) -> DataFrame:
     ``src`` in the image block); on error the three parts are null. A missing
     description is the empty string. Text inside ``script`` never counts.
     """
+    # Ship this module's code with the task, so executors need no installed copy.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     rows = pages.select("product_key", "url", "status", "html", "fetched_at")
     return rows.mapInPandas(_extract_batches, PAGE_DETAILS_SCHEMA)

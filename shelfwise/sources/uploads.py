@@ -108,7 +108,7 @@ def _strict(df: DataFrame, strict: bool) -> DataFrame:
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """``ratings-*.csv`` lines with fields, ``valid``, ``reason`` and the line ``text``."""
     df = _prepared(lines, "ratings").withColumn("_f", _fields(","))
-    u, p, r = parse_id(F.col("_f")[0]), parse_id(F.col("_f")[1]), parse_score(F.col("_f")[2])
+    u, p, r = parse_id(F.get(F.col("_f"), 0)), parse_id(F.get(F.col("_f"), 1)), parse_score(F.get(F.col("_f"), 2))
     checks = [
         (F.size("_f") == 3, "field count"),
         (u.isNotNull(), "user id"),
@@ -121,9 +121,9 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
 def parse_product_lines(lines: DataFrame) -> DataFrame:
     """``products-*.csv`` lines: id before the first comma, name up to the next one."""
     df = _prepared(lines, "products").withColumn("_f", _fields(","))
-    pid = parse_id(F.col("_f")[0])
+    pid = parse_id(F.get(F.col("_f"), 0))
     checks = [(F.size("_f") >= 2, "field count"), (pid.isNotNull(), "product id")]
-    return _checked(df, checks, {"product_id": pid, "product_name": F.col("_f")[1]})
+    return _checked(df, checks, {"product_id": pid, "product_name": F.get(F.col("_f"), 1)})
 
 
 def parse_string_rating_lines(lines: DataFrame, kind: str) -> DataFrame:
@@ -132,8 +132,8 @@ def parse_string_rating_lines(lines: DataFrame, kind: str) -> DataFrame:
         "keyed": (",", 0, 1), "items": (",", 1, 0), "colon": ("::", 0, 1),
     }[kind]
     df = _prepared(lines, kind).withColumn("_f", _fields(sep))
-    user, product = F.col("_f")[user_pos], F.col("_f")[product_pos]
-    score = parse_score(F.col("_f")[2])
+    user, product = F.get(F.col("_f"), user_pos), F.get(F.col("_f"), product_pos)
+    score = parse_score(F.get(F.col("_f"), 2))
     checks = [
         (F.size("_f") == 3, "field count"),
         (user != "", "user key"),
