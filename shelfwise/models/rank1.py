@@ -13,9 +13,9 @@ result is exactly reproducible, so every query built on it can be checked.
 Each half step is one join of the training rows with the other side's factor
 table and one grouped sum. The sums aggregate partially on every partition
 before the shuffle, so a product or user holding a large share of all rows
-costs one partial row per partition, not one hot task. The factor tables are
-written out after every half step to keep plans short and to survive executor
-loss.
+costs one partial row per partition, not one hot task. The iterations are
+declared as one plan and checkpointed every few iterations, which keeps plans
+short and bounds what a lost executor replays.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.session import DEFAULT_MAX_BROADCAST_ROWS, join_lookup, materialize, release
+from shelfwise.session import DEFAULT_MAX_BROADCAST_ROWS, join_lookup, literal_rows, materialize, release
 
 
 @dataclass
@@ -74,6 +74,7 @@ class Rank1Model:
         go to the smaller product key.
         """
         uc, pc = self.user_col, self.product_col
+        self.freeze()
         products = self.product_factors.select(pc, "v")
         if candidates is not None:
             products = products.join(candidates.select(pc).distinct(), pc, "left_semi")
@@ -96,7 +97,7 @@ class Rank1Model:
             release(products, wanted)
             schema = f"{uc} {users.schema[uc].dataType.simpleString()}, rank INT, " \
                       f"{pc} {self.product_factors.schema[pc].dataType.simpleString()}, prediction DOUBLE"
-            return users.sparkSession.createDataFrame([], schema)
+            return literal_rows(users.sparkSession, [], schema)
         orders = {
             "desc": [F.col("v").desc(), F.col(pc).asc()],
             "asc": [F.col("v").asc(), F.col(pc).asc()],
@@ -132,6 +133,19 @@ class Rank1Model:
         )
         return users.unionByName(products)
 
+    def freeze(self) -> Rank1Model:
+        """Checkpoint the factors so later queries read them instead of refitting."""
+        if getattr(self, "_frozen", False):
+            return self
+        self.product_factors = materialize(self.product_factors)
+        rebuild = getattr(self, "_user_step", None)
+        # Recompute u from the saved v, so the chain of iterations runs once.
+        users = rebuild(self.product_factors) if rebuild is not None else self.user_factors
+        self.user_factors = materialize(users)
+        self._intermediate = getattr(self, "_intermediate", []) + [self.product_factors, self.user_factors]
+        self._frozen = True
+        return self
+
     def release(self) -> None:
         """Drop the cached factors and the cached training rows behind them."""
         release(self.user_factors, self.product_factors, *getattr(self, "_intermediate", []),
@@ -156,6 +170,25 @@ def _half_step(
     )
 
 
+def _factor_table_bounds(
+    train: DataFrame, user_col: str, product_col: str, max_broadcast_rows: int
+) -> tuple[int, int]:
+    """Upper bounds on the number of users and products, for broadcast decisions.
+
+    The row count bounds both and is cheap; only when it exceeds the
+    broadcast limit are the distinct counts estimated with sketches (padded
+    past their error, so the bound still holds).
+    """
+    n_rows = train.count()
+    if n_rows <= max_broadcast_rows:
+        return n_rows, n_rows
+    sizes = train.agg(
+        F.approx_count_distinct(user_col, 0.02).alias("u"),
+        F.approx_count_distinct(product_col, 0.02).alias("p"),
+    ).first()
+    return int(sizes["u"] * 1.1) + 1, int(sizes["p"] * 1.1) + 1
+
+
 def fit_rank1(
     ratings: DataFrame,
     reg: float = 0.01,
@@ -164,22 +197,26 @@ def fit_rank1(
     product_col: str = "product_id",
     rating_col: str = "rating",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    checkpoint_interval: int = 5,
     on_iteration: Callable[[int, Rank1Model], None] | None = None,
     callback_iterations: Collection[int] | None = None,
-    cache_input: bool = True,
+    cache_input: bool = False,
 ) -> Rank1Model:
     """Fit the rank-1 model on ``ratings`` (every row trains, repeats count).
 
-    The training rows are cached; one pass estimates how many users and
-    products there are, which decides once whether each factor table is small
-    enough to broadcast (the sets never change between iterations). Each
-    iteration is one job that computes ``v`` and writes the new ``u``; the
-    written factors keep every plan short and mean a lost executor never
-    replays earlier iterations. Only the latest factors are kept.
-    ``on_iteration(i, model)`` is called after each iteration in
-    ``callback_iterations`` (default: all) with the current factors, for
-    example to record an error per iteration count. Pass ``cache_input=False`` when ``ratings`` is already
-    cached or written out, for example a training split shared by several fits.
+    One pass first bounds how many users and products there are, which
+    decides once whether each factor table is small enough to broadcast (the
+    sets never change between iterations). The iterations themselves are
+    declared as one plan: Spark runs them as a chain of shuffle stages inside
+    the query that finally uses the factors, reusing any stage the plan needs
+    twice. Every ``checkpoint_interval`` iterations, and at each iteration in
+    ``callback_iterations`` (default: all, when ``on_iteration`` is given),
+    the factors are checkpointed, so a lost executor never replays more than
+    that many iterations and plans stay short. ``on_iteration(i, model)`` then
+    sees the factors after iteration ``i``, for example to record an error per
+    iteration count. The returned factors are plans; call
+    :meth:`Rank1Model.freeze` before using them in several queries.
+    ``cache_input`` keeps the training rows cached across the iterations.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
@@ -188,12 +225,7 @@ def fit_rank1(
     )
     if cache_input:
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = train.agg(
-        F.approx_count_distinct(user_col, 0.02).alias("u"),
-        F.approx_count_distinct(product_col, 0.02).alias("p"),
-    ).first()
-    # Estimates within a few percent; pad them so the broadcast bound holds.
-    n_users, n_products = int(sizes["u"] * 1.1) + 1, int(sizes["p"] * 1.1) + 1
+    n_users, n_products = _factor_table_bounds(train, user_col, product_col, max_broadcast_rows)
 
     def step(factors, factor_col, n_factors, join_col, group_col, out_col):
         return _half_step(
@@ -216,19 +248,21 @@ def fit_rank1(
             )
         else:
             v = step(u, "u", n_users, user_col, product_col, "v")
+        u = step(v, "v", n_products, product_col, user_col, "u")
         report = on_iteration is not None and (watch is None or i in watch)
-        if i == iterations or report:
+        if report or (i % checkpoint_interval == 0 and i < iterations):
             v = materialize(v)
-        # Otherwise v stays a plan: it is computed inside the job that writes u.
-        u = materialize(step(v, "v", n_products, product_col, user_col, "u"))
-        release(*kept)
-        kept = [u, v]
+            u = materialize(step(v, "v", n_products, product_col, user_col, "u"))
+            release(*kept)
+            kept = [u, v]
         if report:
             on_iteration(
                 i, Rank1Model(u, v, n_users, n_products, user_col, product_col, max_broadcast_rows)
             )
     model = Rank1Model(u, v, n_users, n_products, user_col, product_col, max_broadcast_rows)
-    model._intermediate = [train] if cache_input else []
+    model._intermediate = kept + ([train] if cache_input else [])
+    model._frozen = bool(kept) and kept[0] is u
+    model._user_step = lambda frozen_v: step(frozen_v, "v", n_products, product_col, user_col, "u")
     return model
 
 

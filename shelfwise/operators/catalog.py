@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import literal_rows
+
 
 def dedupe_catalog(products: DataFrame) -> DataFrame:
     """One row per product_id: the columns of its line with the largest list_seq.
@@ -65,8 +67,8 @@ def lookup_product(catalog: DataFrame, product_id: int) -> DataFrame:
     )
     if not rows:
         raise LookupError(f"product {product_id} is not in the catalog")
-    return catalog.sparkSession.createDataFrame(
-        [(rows[0]["product_id"], rows[0]["product_name"])],
+    return literal_rows(
+        catalog.sparkSession, [(rows[0]["product_id"], rows[0]["product_name"])],
         "product_id BIGINT, product_name STRING",
     )
 

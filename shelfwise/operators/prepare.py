@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.ordering import number_in_order
-from shelfwise.session import DEFAULT_MAX_BROADCAST_ROWS, join_lookup
+from shelfwise.session import DEFAULT_MAX_BROADCAST_ROWS, join_lookup, literal_rows
 
 SPLIT_TRAINING = "training"
 SPLIT_VALIDATION = "validation"
@@ -153,9 +153,7 @@ def dense_index(
     numbered = numbered.select("key", F.col("idx").cast("int").alias("idx"))
     if reserved:
         key_type = keys.schema["key"].dataType.simpleString()
-        head = spark.createDataFrame(
-            [(k, i) for i, k in enumerate(reserved)], f"key {key_type}, idx INT"
-        )
+        head = literal_rows(spark, [(k, i) for i, k in enumerate(reserved)], f"key {key_type}, idx INT")
         numbered = head.unionByName(numbered)
     return numbered
 

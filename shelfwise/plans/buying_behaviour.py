@@ -21,6 +21,7 @@ from shelfwise.operators.metrics import mse
 from shelfwise.operators.prepare import add_seed_ratings
 from shelfwise.operators.ranking import format_results, score_share, top_predictions
 from shelfwise.sources.tables import load_products, load_ratings
+from shelfwise.session import literal_rows
 
 SEED_PRODUCT_ID = 100017
 SEED_USER_ID = -1
@@ -33,8 +34,9 @@ REPORT_COLUMNS = [
 
 
 def _seed_row(ratings: DataFrame, user_id: int, product_id: int, rating: float) -> DataFrame:
-    return ratings.sparkSession.createDataFrame(
-        [(user_id, product_id, float(rating))], "user_id BIGINT, product_id BIGINT, rating DOUBLE"
+    return literal_rows(
+        ratings.sparkSession, [(user_id, product_id, float(rating))],
+        "user_id BIGINT, product_id BIGINT, rating DOUBLE",
     )
 
 
@@ -56,7 +58,7 @@ def fit_seeded_model(
     if solver == "rank1":
         if rank != 1:
             raise ValueError("the rank1 solver fits rank 1 only")
-        return fit_rank1(training, reg=reg, iterations=iterations)
+        return fit_rank1(training, reg=reg, iterations=iterations, cache_input=True)
     if solver == "als":
         return fit_als(training, rank=rank, iterations=iterations, reg=reg, seed=seed)
     raise ValueError(f"unknown solver: {solver}")

@@ -22,7 +22,7 @@ from shelfwise.operators import catalog as cat
 from shelfwise.operators import metrics as met
 from shelfwise.operators import prepare as prep
 from shelfwise.operators import ranking as rk
-from shelfwise.session import output_dir
+from shelfwise.session import literal_rows, output_dir
 from shelfwise.sources.tables import load_products, load_ratings, load_request_ratings
 
 RANK1_TOP_K = 10
@@ -185,8 +185,8 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
     trials = _grid_trials(data, "split", n_val)
     rows = [(t["trial"], t["rank"], float(t["reg"]), t["iterations"], t["validation_rmse"], t["n_scored"])
             for t in trials]
-    return spark.createDataFrame(
-        rows, "trial INT, rank INT, reg DOUBLE, iterations INT, validation_rmse DOUBLE, n_scored BIGINT"
+    return literal_rows(
+        spark, rows, "trial INT, rank INT, reg DOUBLE, iterations INT, validation_rmse DOUBLE, n_scored BIGINT"
     )
 
 

@@ -7,6 +7,7 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # A lookup side is broadcast only when its row count is known to be at most
 # this; larger sides fall back to a shuffle join that AQE may still split.
@@ -75,3 +76,20 @@ def output_dir(spark: SparkSession, name: str) -> str:
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/shelfwise-output/{name}-{uuid.uuid4().hex}"
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table of literal rows, built from JVM-side literals.
+
+    Unlike ``createDataFrame`` on Python objects, the rows live in the plan
+    itself, so rescanning them (for example inside iterations) starts no
+    Python work.
+    """
+    fields = StructType.fromDDL(schema).fields
+    if not rows:
+        return spark.range(0, numPartitions=1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [
+        F.struct(*[F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(row, fields)])
+        for row in rows
+    ]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
