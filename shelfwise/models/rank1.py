@@ -200,6 +200,7 @@ def fit_rank1(
     checkpoint_interval: int = 5,
     on_iteration: Callable[[int, Rank1Model], None] | None = None,
     callback_iterations: Collection[int] | None = None,
+    freeze_reported: bool = True,
     cache_input: bool = False,
 ) -> Rank1Model:
     """Fit the rank-1 model on ``ratings`` (every row trains, repeats count).
@@ -214,7 +215,9 @@ def fit_rank1(
     the factors are checkpointed, so a lost executor never replays more than
     that many iterations and plans stay short. ``on_iteration(i, model)`` then
     sees the factors after iteration ``i``, for example to record an error per
-    iteration count. The returned factors are plans; call
+    iteration count; with ``freeze_reported=False`` the callback gets the
+    factors as plans, so several iterations' metrics can run as one query
+    that computes the shared iterations once. The returned factors are plans; call
     :meth:`Rank1Model.freeze` before using them in several queries.
     ``cache_input`` keeps the training rows cached across the iterations.
     """
@@ -250,7 +253,7 @@ def fit_rank1(
             v = step(u, "u", n_users, user_col, product_col, "v")
         u = step(v, "v", n_products, product_col, user_col, "u")
         report = on_iteration is not None and (watch is None or i in watch)
-        if report or (i % checkpoint_interval == 0 and i < iterations):
+        if (report and freeze_reported) or (i % checkpoint_interval == 0 and i < iterations):
             v = materialize(v)
             u = materialize(step(v, "v", n_products, product_col, user_col, "u"))
             release(*kept)

@@ -11,6 +11,7 @@ picks the best ``pyspark.ml`` ALS model of a fixed grid.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,23 +158,30 @@ def _hashed_split(ratings: DataFrame) -> DataFrame:
     return prep.split_ratings(ratings, bucket=prep.hashed_pair_bucket())
 
 
-def _grid_trials(data, split_col: str, n_validation: int):
-    """Fit every grid model on the training rows and score the validation rows."""
+def _grid_trials(data, split_col: str, n_validation: int, parallelism: int = 4):
+    """Fit every grid model on the training rows and score the validation rows.
+
+    Trials are independent, so up to ``parallelism`` of them run at once
+    (as ``pyspark.ml`` tuning does); the encoded rows are shared by all.
+    """
     training = data.encoded.where(F.col(split_col) == prep.SPLIT_TRAINING)
     validation = data.encoded.where(F.col(split_col) == prep.SPLIT_VALIDATION)
-    trials = []
-    trial = 0
-    for rank in ALS_GRID_RANKS:
-        for reg in ALS_GRID_REGS:
-            for iterations in ALS_GRID_ITERATIONS:
-                trial += 1
-                model = fit_encoded(data, training, rank=rank, iterations=iterations, reg=reg)
-                scored = model.model.transform(validation.select("_uidx", "_pidx", "rating"))
-                scored = scored.withColumn("prediction", F.col("prediction").cast("double"))
-                row = met.rmse(scored.withColumn("rating", F.col("rating").cast("double")), n_validation).first()
-                trials.append({"trial": trial, "rank": rank, "reg": reg, "iterations": iterations,
-                               "validation_rmse": row["rmse"], "n_scored": row["n_scored"], "model": model})
-    return trials
+    grid = [
+        (rank, reg, iterations)
+        for rank in ALS_GRID_RANKS for reg in ALS_GRID_REGS for iterations in ALS_GRID_ITERATIONS
+    ]
+
+    def run(args):
+        trial, (rank, reg, iterations) = args
+        model = fit_encoded(data, training, rank=rank, iterations=iterations, reg=reg)
+        scored = model.model.transform(validation.select("_uidx", "_pidx", "rating"))
+        scored = scored.select(F.col("rating").cast("double"), F.col("prediction").cast("double"))
+        row = met.rmse(scored, n_validation).first()
+        return {"trial": trial, "rank": rank, "reg": reg, "iterations": iterations,
+                "validation_rmse": row["rmse"], "n_scored": row["n_scored"], "model": model}
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(run, enumerate(grid, start=1)))
 
 
 def grid_search(spark: SparkSession, root: str) -> DataFrame:

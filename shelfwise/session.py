@@ -32,9 +32,12 @@ def materialize(df: DataFrame) -> DataFrame:
     the rows are persisted to memory and disk, which keeps results right but
     recomputes from lineage after a loss.
     """
-    if has_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if has_checkpoint_dir(df.sparkSession):
+        # Cached first, so writing the checkpoint does not compute the plan again.
+        frozen = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return frozen
     kept.count()
     return kept
 
