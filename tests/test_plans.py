@@ -42,3 +42,10 @@ def test_no_python_outside_page_extraction(spark, data_root):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
     assert "MapInPandas" in _plan(rv.extract_product_pages(spark, root))
+
+
+def test_per_user_top_k_limits_before_the_shuffle(spark, data_root):
+    df = ev.top_for_users(spark, os.path.join(data_root, "sf0.001"))
+    df.collect()
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
