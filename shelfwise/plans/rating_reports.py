@@ -9,7 +9,6 @@ engine to check the Spark plans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as cat
 from shelfwise.operators import metrics as met

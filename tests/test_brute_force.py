@@ -2,9 +2,6 @@
 
 import random
 
-import pytest
-from pyspark.sql import functions as F
-
 from shelfwise.models.als import fit_als
 from shelfwise.models.rank1 import fit_rank1
 from shelfwise.operators import prepare as prep
