@@ -101,3 +101,33 @@ def test_als_unseen_recommendations_match_all_pairs_scoring(spark):
     for r in got:
         ranks.setdefault(r["user_key"], []).append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
+
+
+def _brute_als(model, rows, users, candidates, k):
+    scored = model.predict(users.crossJoin(candidates)).collect()
+    seen = {(r[0], r[1]) for r in rows}
+    want = {}
+    for r in scored:
+        if (r["user_id"], r["product_id"]) not in seen:
+            want.setdefault(r["user_id"], []).append((-r["prediction"], r["product_id"]))
+    return {u: [p for _, p in sorted(v)[:k]] for u, v in want.items()}
+
+
+def test_als_integer_ids_with_and_without_dictionaries(spark):
+    rng = random.Random(5)
+    for offset in (0, 2**40):
+        # Made up for the test: small ids, and ids too wide for 32 bits.
+        rows = [(offset + rng.randrange(25), offset + rng.randrange(20), float(rng.randrange(1, 6)))
+                for _ in range(300)]
+        df = spark.createDataFrame(rows, "user_id BIGINT, product_id BIGINT, rating DOUBLE")
+        model = fit_als(df, rank=3, iterations=5, reg=0.1)
+        assert model.identity == (offset == 0)
+        users = df.select("user_id").distinct()
+        candidates = spark.createDataFrame([(offset + i,) for i in range(0, 20, 3)], "product_id BIGINT")
+        got = model.recommend_unseen(users, df.select("user_id", "product_id"), 3, candidates).collect()
+        by_user = {}
+        for r in sorted(got, key=lambda r: (r["user_id"], r["rank"])):
+            by_user.setdefault(r["user_id"], []).append(r["product_id"])
+        assert by_user == _brute_als(model, rows, users, candidates, 3)
+        factor_ids = {r["id"] for r in model.factors().where("side = 'user'").collect()}
+        assert factor_ids == {r[0] for r in rows}
