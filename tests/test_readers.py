@@ -17,6 +17,7 @@ def _lines(spark, name, lines):
 
 
 def test_rating_lines(spark):
+    # Made up for the test: good lines and deliberately broken ones.
     lines = _lines(spark, "ratings-1.csv", [
         "1,2,3.5", "1,2", "1,2,3,4", "1,2,x", "user,product,score", "1,,3", "1,2,3,",
         "1,2,NaN", "", "\r", "7,8,2.0\r", " 1,2,3", "99999999999999999999,1,1", "-5,6,1e1", "1,2,inf",
@@ -31,6 +32,7 @@ def test_rating_lines(spark):
 
 
 def test_product_lines_cut_name_at_first_comma(spark):
+    # Made up for the test.
     lines = _lines(spark, "products-1.csv", ["5,pan, large", "6,", "x,bad", "7", "8,Größe, blue,9"])
     got = {r["line_no"]: r for r in up.read_product_files(lines).collect()}
     assert (got[1]["product_id"], got[1]["product_name"], got[1]["valid"]) == (5, "pan", True)
@@ -40,6 +42,7 @@ def test_product_lines_cut_name_at_first_comma(spark):
 
 
 def test_string_id_readers(spark):
+    # Made up for the test.
     keyed = _lines(spark, "keyed-1.csv", ["U1,P1,4.0", "U1,,4.0", "a,b,c,1"])
     items = _lines(spark, "items-1.csv", ["P9,U2,2.5"])
     colon = _lines(spark, "ratings-1.dat", ["U3::P3::1", "U3:P3:1", "a:::b::2"])
@@ -54,6 +57,8 @@ def test_string_id_readers(spark):
 
 
 def test_review_blocks_by_key(spark):
+    # Made up for the test: reviews with a misleading text, CRLF ends, a missing score,
+    # fields out of order and a doubled score line.
     blocks = spark.createDataFrame([
         ("d", 1, "product/productId: P7\nreview/userId: U2\nreview/score: 4.0\n"
                  "review/text: my last review/score: 1.0 was too harsh"),
@@ -73,6 +78,7 @@ def test_review_blocks_by_key(spark):
 def test_sorted_review_lines(spark):
     from shelfwise.plans.reviews import sorted_rating_lines
 
+    # Made up for the test.
     blocks = spark.createDataFrame([
         ("d", 1, "product/productId: P7\nreview/userId: U2\nreview/score: 4.0"),
         ("d", 2, "product/productId: P3\nreview/userId: U1\nreview/score: 2.0"),
@@ -81,6 +87,7 @@ def test_sorted_review_lines(spark):
     assert [(r["pos"], r["line"]) for r in out] == [(1, "U1,P3,2.0"), (2, "U2,P7,4.0")]
 
 
+# Made up for the test: a product page with an entity, nested markup and two images.
 PAGE = (
     '<span id="productTitle">Salt &amp; pepper <b>mill</b></span>\n'
     '<div id="main-image-container"><div><img src="a.jpg"><img src="b.jpg"></div></div>\n'

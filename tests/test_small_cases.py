@@ -12,6 +12,7 @@ from shelfwise.operators import prepare as prep
 from shelfwise.plans.buying_behaviour import buying_behaviour
 from shelfwise.sources import uploads as up
 
+# Made up for the test: five users, five products, a re-listed product and a name with a comma.
 RATINGS = [
     (10, 100, 5.0, 0), (10, 101, 3.0, 1), (10, 102, 4.0, 6), (11, 100, 4.0, 2), (11, 102, 2.0, 8),
     (12, 101, 1.0, 3), (12, 102, 2.0, 4), (12, 103, 5.0, 7), (13, 100, 5.0, 5), (14, 104, 2.0, 9),
@@ -99,6 +100,7 @@ def test_predict_drops_cold_pairs(ratings):
 
 
 def test_metrics_with_duplicate_pair_and_cold_row(spark):
+    # Made up for the test: a repeated pair and a pair the model cannot score.
     ratings = spark.createDataFrame([(1, 1, 4.0), (1, 1, 2.0), (2, 1, 5.0), (3, 9, 1.0)],
                                     "user_id BIGINT, product_id BIGINT, rating DOUBLE")
     preds = spark.createDataFrame([(1, 1, 3.0), (1, 1, 3.0), (2, 1, 2.0)],
