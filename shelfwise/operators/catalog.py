@@ -90,9 +90,7 @@ def attach_product_names(
         missing = F.raise_error(
             F.concat(F.lit("product has no catalog row: "), F.col("product_id").cast("string"))
         )
-        joined = joined.withColumn(
-            name_col, F.when(F.col("_listed").isNull(), missing).otherwise(F.col(name_col))
-        )
+        joined = joined.where(F.when(F.col("_listed").isNotNull(), F.lit(True)).otherwise(missing.cast("boolean")))
     return joined.select(*rows.columns, name_col)
 
 

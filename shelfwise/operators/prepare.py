@@ -194,8 +194,8 @@ def encode_keys(
     fail_u = F.raise_error(F.concat(F.lit("unknown user key: "), F.col(user_col).cast("string")))
     fail_p = F.raise_error(F.concat(F.lit("unknown product key: "), F.col(product_col).cast("string")))
     return (
-        out.withColumn("user_idx", F.when(F.col("user_idx").isNull(), fail_u).otherwise(F.col("user_idx")))
-        .withColumn("product_idx", F.when(F.col("product_idx").isNull(), fail_p).otherwise(F.col("product_idx")))
+        out.where(F.when(F.col("user_idx").isNotNull(), F.lit(True)).otherwise(fail_u.cast("boolean")))
+        .where(F.when(F.col("product_idx").isNotNull(), F.lit(True)).otherwise(fail_p.cast("boolean")))
         .drop(user_col, product_col)
     )
 
@@ -216,35 +216,20 @@ def decode_keys(
     fail_u = F.raise_error(F.concat(F.lit("unknown user index: "), F.col("user_idx").cast("string")))
     fail_p = F.raise_error(F.concat(F.lit("unknown product index: "), F.col("product_idx").cast("string")))
     return (
-        out.withColumn(user_col, F.when(F.col(user_col).isNull(), fail_u).otherwise(F.col(user_col)))
-        .withColumn(product_col, F.when(F.col(product_col).isNull(), fail_p).otherwise(F.col(product_col)))
+        out.where(F.when(F.col(user_col).isNotNull(), F.lit(True)).otherwise(fail_u.cast("boolean")))
+        .where(F.when(F.col(product_col).isNotNull(), F.lit(True)).otherwise(fail_p.cast("boolean")))
         .drop("user_idx", "product_idx")
     )
 
 
-def unseen_candidates(
-    requests: DataFrame,
-    catalog: DataFrame,
-    max_askers: int = 100_000,
-) -> DataFrame:
+def unseen_candidates(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each asking shopper paired with every catalog product its rows do not name.
 
-    The result is by definition asking shoppers times catalog products, so it
-    is meant for a bounded batch of asking shoppers: their number is counted
-    first and the job refuses more than ``max_askers`` instead of growing
-    without limit. The asker list, within that bound, is broadcast to the
-    catalog's partitions, and the seeded pairs are removed with an anti join.
-    Ranked recommendations never build this table; they ask the model for each
-    shopper's top products directly.
+    The result is by definition asking shoppers times catalog products, for any
+    number of either. Ranked recommendations never build this table; they ask
+    the model for each shopper's top products directly.
     """
     named = requests.where(F.col("product_id").isNotNull())
-    askers = named.select("request_id").distinct()
-    n = askers.count()
-    if n > max_askers:
-        raise ValueError(
-            f"{n} asking shoppers exceed max_askers={max_askers}; "
-            "list candidates for smaller batches"
-        )
-    pairs = catalog.select("product_id").crossJoin(F.broadcast(askers))
+    pairs = named.select("request_id").distinct().crossJoin(catalog.select("product_id"))
     seeded = named.select("request_id", "product_id").distinct()
     return pairs.join(seeded, ["request_id", "product_id"], "left_anti").select("request_id", "product_id")

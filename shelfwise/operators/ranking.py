@@ -61,7 +61,8 @@ def score_share(rows: DataFrame, by: Sequence[str] = (), score_col: str = "score
     it only on a bounded result such as a top-k).
     """
     w = Window.partitionBy(*by) if by else Window.partitionBy()
-    total = F.sum(score_col).over(w)
+    # Summed as decimals: doubles such as 0.1 + 0.2 - 0.3 would miss a total of zero.
+    total = F.sum(F.col(score_col).cast("decimal(20,1)")).over(w).cast("double")
     share = F.try_divide(F.lit(100.0) * F.col(score_col), total)
     return rows.withColumn(
         "share_pct", F.when(total == 0, F.lit(None).cast("double")).otherwise(F.round(share, 1))

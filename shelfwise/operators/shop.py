@@ -58,7 +58,9 @@ def profitability(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     profit = (F.col("revenue") - F.col("cost")).cast(money)
     margin = F.when(F.col("revenue") == 0, F.lit(None).cast("double")).otherwise(
-        F.round(F.try_divide(F.col("profit") * F.lit(100), F.col("revenue")), 2).cast("double")
+        # Hundredths of a percent from whole cents, so that the quotient is rounded only once.
+        F.expr("sign(profit) * sign(revenue) * ((abs(cast(profit * 100 as decimal(30,0))) * 20000 + abs(cast(revenue * 100 as decimal(30,0))))"
+               " div (2 * abs(cast(revenue * 100 as decimal(30,0))))) / 100").cast("double")
     )
     names = catalog.select("product_id", "product_name")
     return (

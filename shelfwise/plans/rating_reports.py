@@ -14,6 +14,7 @@ from shelfwise.operators import catalog as cat
 from shelfwise.operators import metrics as met
 from shelfwise.operators import prepare as prep
 from shelfwise.operators import stats as st
+from shelfwise.session import output_dir
 from shelfwise.sources.tables import load_products, load_ratings, load_request_ratings
 
 ACTIVITY_MIN = 20
@@ -205,9 +206,15 @@ FROM obs WHERE product_id NOT IN (SELECT product_id FROM products WHERE product_
 GROUP BY product_id"""
 
 
-def validate_request_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Per asking shopper: rows, repeats, unknown products, rows without a product, mixed worlds."""
-    return st.validate_request_ratings(load_request_ratings(spark, root), load_products(spark, root))
+def validate_request_ratings(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Per asking shopper: rows, repeats, unknown products, rows without a product, mixed worlds.
+
+    Rows that name unknown products are quarantined in ``quarantine``, by
+    default a new folder from :func:`output_dir`.
+    """
+    requests, products = load_request_ratings(spark, root), load_products(spark, root)
+    st.unknown_request_rows(requests, products).write.parquet(quarantine or output_dir(spark, "unknown-request-rows"))
+    return st.validate_request_ratings(requests, products)
 
 
 VALIDATE_REQUEST_RATINGS_SQL = """

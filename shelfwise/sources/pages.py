@@ -60,8 +60,13 @@ class _PageScan(HTMLParser):
         line, col = self.getpos()
         return self._line_starts[line - 1] + col
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...>`` like a comment, whatever it names."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_starttag(self, tag, attrs):
-        attrs_d = dict(attrs)
+        attrs_d = dict(reversed(attrs))  # of repeated attributes the first counts
         el_id = attrs_d.get("id")
         if tag == "script":
             self.in_script += 1

@@ -34,10 +34,11 @@ KIND_PATTERNS = {
     "colon": r"^ratings-.*\.dat$",
 }
 
+# Both patterns end in \z, since $ would also match before a final line break.
 # An id: optional minus sign and ASCII digits (range checked by the cast).
-ID_PATTERN = r"^-?[0-9]+$"
+ID_PATTERN = r"\A-?[0-9]+\z"
 # A plain decimal: optional sign, digits with at most one point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def file_kind(name_col: str = "file_name") -> Column:
@@ -102,7 +103,8 @@ def _strict(df: DataFrame, strict: bool) -> DataFrame:
         F.concat(F.lit("invalid line "), F.col("line_no").cast("string"), F.lit(" of "),
                  F.col("file_name"), F.lit(": "), F.col("reason"))
     )
-    return df.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(fail))
+    # In a filter, the check also runs when the caller drops every column it reads.
+    return df.where(F.when(F.col("valid"), F.lit(True)).otherwise(fail.cast("boolean")))
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ location, and returns the started ``StreamingQuery``. Restart safety comes
 from Spark's checkpointed offsets plus sinks that make a replayed micro-batch
 harmless:
 
-* stateful operators (deduplication, windowed counts) keep their state in
+* stateful operators (windowed counts) keep their state in
   the checkpoint location;
 * ``foreachBatch`` writers replace a partition named by the batch id (or a
   key bucket), so running a batch twice writes the same rows once;
@@ -14,9 +14,14 @@ harmless:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfwise.operators.stats import latest_per_pair
 from shelfwise.plans.uploads import ingest_lines
@@ -37,68 +42,74 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, empty as long as nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def ingest_ratings(
-    stream: DataFrame, table: str, quarantine: str, checkpoint: str,
-    dedupe_delay: str = "1 hour", available_now: bool = False,
+    stream: DataFrame, table: str, quarantine: str, checkpoint: str, available_now: bool = False,
 ) -> StreamingQuery:
     """Append arriving ratings to ``table`` once each; NaN scores go to ``quarantine``.
 
-    Exact repeats (all five columns equal) are removed by streaming
-    deduplication whose state is bounded by a watermark on ``loaded_at``: a
-    re-delivery carries its original ``loaded_at``, so its key is still in
-    state when it arrives. Each micro-batch is written to the partition of
-    its batch id, replaced whole on a replay.
+    An exact repeat (all five columns equal) is found by looking it up in what
+    earlier batches wrote, so it adds nothing however late it arrives, and a
+    new rating is kept however late it is. A repeat carries its original
+    ``loaded_at``; the tables are partitioned by that day, and only the days of
+    a batch are read. Each batch writes partitions of its own, which a replay
+    replaces whole.
     """
-    deduped = stream.withWatermark("loaded_at", dedupe_delay).dropDuplicates(RATING_KEY)
+    spark = stream.sparkSession
+    written = StructType([*stream.select(*RATING_KEY).schema.fields, *StructType.fromDDL("loaded_on DATE, batch_id BIGINT").fields])
+
+    def append_new(rows: DataFrame, path: str, batch_id: int) -> None:
+        rows = rows.select(*RATING_KEY).distinct().withColumn("loaded_on", F.to_date("loaded_at"))
+        days = [r["loaded_on"] for r in rows.select("loaded_on").distinct().collect()]
+        if not days:
+            return
+        earlier = _read_written(spark, path, written).where(F.col("loaded_on").isin(days) & (F.col("batch_id") != batch_id)).alias("earlier")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"earlier.{c}")) for c in [*RATING_KEY, "loaded_on"]]
+        new = rows.alias("new").join(earlier, reduce(and_, same), "left_anti")
+        _replace_partitions(new.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["loaded_on", "batch_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id))
-        bad = F.isnan("rating")
-        _replace_partitions(tagged.where(~bad).select(*RATING_KEY, "batch_id"), table, ["batch_id"])
-        _replace_partitions(tagged.where(bad).select(*RATING_KEY, "batch_id"), quarantine, ["batch_id"])
+        append_new(batch.where(~F.isnan("rating")), table, batch_id)
+        append_new(batch.where(F.isnan("rating")), quarantine, batch_id)
 
-    return _start(deduped.writeStream.foreachBatch(write), checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def upsert_latest_ratings(
-    stream: DataFrame, target: str, checkpoint: str, n_buckets: int = 64,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Keep ``target`` holding each (user, product)'s current rating as ratings arrive.
-
-    The target is partitioned into ``n_buckets`` hash buckets of the pair.
-    Each micro-batch reduces itself to one row per pair, reads only the
-    buckets it touches, picks each pair's winner among the stored and new
-    rows (latest ``rated_at``, null losing; then later ``loaded_at``; then
-    higher rating), and replaces those buckets. Picking a winner is
-    idempotent, so a replayed batch changes nothing, and a late, older row
-    never overwrites a newer one.
+def upsert_latest_ratings(stream: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep in ``target`` what :func:`read_latest_ratings` needs to tell each pair's current rating.
+
+    Each micro-batch appends its own winner per (user, product) as a partition
+    of its own. Nothing that an earlier batch wrote is read, changed or
+    removed, so a batch costs only its own rows and a crash loses nothing; a
+    replayed batch replaces its partition with equal rows.
     """
-    bucket = F.pmod(F.xxhash64("user_id", "product_id"), F.lit(n_buckets)).cast("int")
-    spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = latest_per_pair(batch.where(~F.isnan("rating"))).withColumn("bucket", bucket)
-        fresh = materialize(fresh)
-        touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-        if not touched:
-            release(fresh)
-            return
-        try:
-            stored = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-            merged = latest_per_pair(stored.select(*RATING_KEY).unionByName(fresh.select(*RATING_KEY)))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            merged = fresh.select(*RATING_KEY)
-        # Written out first: the buckets being replaced are also being read.
-        merged = materialize(merged.withColumn("bucket", bucket))
-        _replace_partitions(merged, target, ["bucket"])
-        release(fresh, merged)
+        winners = latest_per_pair(batch.where(~F.isnan("rating"))).select(*RATING_KEY)
+        _replace_partitions(winners.withColumn("batch_id", F.lit(batch_id).cast("long")), target, ["batch_id"])
 
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+def read_latest_ratings(spark: SparkSession, target: str) -> DataFrame:
+    """Each (user, product)'s current rating among all batches in ``target``.
+
+    The latest ``rated_at`` wins, null losing; then the later ``loaded_at``;
+    then the higher rating. To compact a long history, write the result to a
+    new folder and start the next stream there with these rows as its first.
+    """
+    return latest_per_pair(spark.read.parquet(target).select(*RATING_KEY))
+
+
 def daily_counts(
     stream: DataFrame,
     out_path: str,

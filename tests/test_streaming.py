@@ -27,6 +27,8 @@ RATINGS = [
     (6, 12, 2.5, _ts(3), _ts(5)),
     (1, 10, 3.0, _ts(0, 12), _ts(20)),
 ]
+# Made up for the test: the first row again, long after, and a new rating that arrives hours behind the newest one.
+STRAGGLERS = [(1, 10, 4.0, _ts(0), _ts(0, 1)), (7, 12, 4.5, _ts(19), _ts(19, 18))]
 
 
 def _write_batches(spark, rows, schema, folder, start=0):
@@ -48,23 +50,24 @@ def _run(q):
 def test_ingest_and_upsert_survive_a_restart(spark, scratch_dir, stop_after):
     schema = spark.createDataFrame([], RATING_SCHEMA).schema
     src = f"{scratch_dir}/in"
+    rows = RATINGS + STRAGGLERS
 
     def run_both():
         _run(jobs.ingest_ratings(_stream(spark, schema, src), f"{scratch_dir}/table", f"{scratch_dir}/q",
                                  f"{scratch_dir}/cp1", available_now=True))
         _run(jobs.upsert_latest_ratings(_stream(spark, schema, src), f"{scratch_dir}/latest",
-                                        f"{scratch_dir}/cp2", n_buckets=4, available_now=True))
+                                        f"{scratch_dir}/cp2", available_now=True))
 
-    _write_batches(spark, RATINGS[:stop_after], schema, src)
+    _write_batches(spark, rows[:stop_after], schema, src)
     run_both()
-    _write_batches(spark, RATINGS[stop_after:], schema, src, start=stop_after)
+    _write_batches(spark, rows[stop_after:], schema, src, start=stop_after)
     run_both()
     table = spark.read.parquet(f"{scratch_dir}/table").select(*jobs.RATING_KEY)
-    expected = spark.createDataFrame(RATINGS, schema).where(~F.isnan("rating")).distinct()
+    expected = spark.createDataFrame(rows, schema).where(~F.isnan("rating")).distinct()
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, expected.collect()))
     assert spark.read.parquet(f"{scratch_dir}/q").count() == 1
-    latest = spark.read.parquet(f"{scratch_dir}/latest").select(*jobs.RATING_KEY)
-    want = latest_per_pair(spark.createDataFrame(RATINGS, schema).where(~F.isnan("rating")))
+    latest = jobs.read_latest_ratings(spark, f"{scratch_dir}/latest")
+    want = latest_per_pair(spark.createDataFrame(rows, schema).where(~F.isnan("rating")))
     assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, want.collect()))
 
 
