@@ -81,7 +81,8 @@ class PermutationIndex:
             self.share *= 2
 
 
-def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = SHARD_ROWS,
+                       query_rows: int = QUERY_ROWS) -> DataFrame:
     """query_id, rank, vec_id and score of each query's ``k`` nearest vectors, nearest first.
 
     Both tables hold vec_id and embedding, of one dimension. ``score`` is the
@@ -94,10 +95,12 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -
     indexed = embeddings.where(usable(F.col("embedding"))).select(*columns)
     asked = queries.where(usable(F.col("embedding"))).select(*columns)
     pivots = matrix(pd.Series([r["embedding"] for r in indexed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()], dtype=object))
-    shards, parts = max(1, -(-indexed.count() // SHARD_ROWS)), max(1, -(-asked.count() // QUERY_ROWS))
-    shard, part = F.pmod(F.xxhash64("vec_id"), F.lit(shards)), F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts))
+    shards, parts = max(1, -(-indexed.count() // shard_rows)), max(1, -(-asked.count() // query_rows))
+    # Both sides need keys of one type, or equal keys are shuffled to different tasks.
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+    part = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts)).cast("int")
     left = indexed.select(shard.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), "vec_id", "embedding")
-    right = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), part.cast("int").alias("part"), "vec_id", "embedding")
+    right = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), part.alias("part"), "vec_id", "embedding")
 
     def search(members: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
