@@ -171,32 +171,36 @@ def find_links(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, known:
 
     ``exact`` and ``queries`` are unit vectors in double precision, in which every link is verified.
     """
-    slack = threshold - 1e-4
     audited = np.linspace(0, len(queries) - 1, min(AUDIT_QUERIES, len(queries))).astype(int)
-    true = (queries[audited] @ exact.T >= threshold).sum()
+    true = np.count_nonzero(queries[audited] @ exact.T >= threshold)
     beam = START_BEAM
-    while beam < len(exact):
-        rows, _ = graph.search(queries[audited].astype(np.float32), beam, known[audited])
-        if _verified(queries[audited], exact, rows, threshold)[0].size >= AUDIT_RECALL * true:
-            break
+    while _widening_search(graph, exact, queries[audited], known[audited], threshold, beam)[0].size < AUDIT_RECALL * true:
         beam *= 2
-    links, todo = [], np.arange(len(queries))
+    return _widening_search(graph, exact, queries, known, threshold, beam)
+
+
+def _widening_search(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, known: np.ndarray, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Search with one beam, then again with wider ones for queries whose beam holds nothing but links.
+
+    A beam that would hold an eighth of the graph is replaced by the whole graph, which is then cheaper to read.
+    """
+    links, todo = [(np.zeros(0, int), np.zeros(0, int))], np.arange(len(queries))
     while todo.size:
-        wider = []
+        wider = [np.zeros(0, int)]
         for at in range(0, len(todo), BLOCK):
             part = todo[at:at + BLOCK]
-            if beam >= len(exact):
-                rows = np.broadcast_to(np.arange(len(exact)), (len(part), len(exact)))
+            if 8 * beam >= len(exact):
+                query, row = np.nonzero(queries[part] @ exact.T >= threshold)
             else:
                 rows, near = graph.search(queries[part].astype(np.float32), beam, known[part])
-                full = near.min(axis=1) >= slack
+                full = near.min(axis=1) >= threshold - 1e-4
                 wider.append(part[full])
                 part, rows = part[~full], rows[~full]
-            query, row = _verified(queries[part], exact, rows, threshold)
+                query, row = _verified(queries[part], exact, rows, threshold)
             links.append((part[query], row))
-        todo = np.concatenate(wider) if wider else np.zeros(0, int)
+        todo = np.concatenate(wider)
         beam *= 4
-    return tuple(np.concatenate(side) for side in zip(*links)) if links else (np.zeros(0, int), np.zeros(0, int))
+    return tuple(np.concatenate(side) for side in zip(*links))
 
 
 def _verified(queries: np.ndarray, exact: np.ndarray, rows: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -218,7 +222,7 @@ def _forest(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     return root
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame:
+def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of ``embeddings`` (vec_id, embedding, label).
 
     Vectors link when their labels are equal and not null and their cosine is at
@@ -230,7 +234,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> Da
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), "label")
     valid = rows.where(F.col("label").isNotNull() & usable(F.col("embedding")))
     same = valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    sizes = same.groupBy("label").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("shards"))
+    sizes = same.groupBy("label").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
     nodes = stored(same.join(sizes, "label").select("label", "node", "copies", "embedding", "shards", F.pmod(F.xxhash64("node"), F.col("shards")).cast("int").alias("shard")), "vector-nodes")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
 
