@@ -9,9 +9,13 @@ must be equal. The signatures of a set are therefore the hashes of every two
 thirds of every part, and sufficiently similar sets share at least one.
 
 The nodes of one signature are not paired with each other. Each is compared
-with the signature's smallest node first. Only nodes that fail this test, the
-strays, are then compared with the rest, and only across components, so a
-large group of near copies costs one comparison per member.
+with the signature's smallest node first, then with another one that differs
+from signature to signature. That connects nearly all of a large group of near
+copies at a cost in proportion to its signatures. Only then are nodes compared
+with all others of a signature, across components alone. A parity sketch, one
+or two bits per element, gives a lower bound on the number of elements in which
+two sets differ; pairs that it rules out are never formed, and the rest are
+verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import chunks, small, stored
@@ -74,6 +78,13 @@ def set_key(elements: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(elements.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def parity_sketch(elements: np.ndarray) -> np.ndarray:
+    """Whether the number of elements in each of 2^k >= n cells is odd, as 64-bit words."""
+    cells = 1 << max(6, int(len(elements) - 1).bit_length())
+    odd = np.bincount(elements & np.uint64(cells - 1), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
 class PartEnum:
     """Signatures such that sets with a Jaccard similarity of at least ``percent`` share one."""
 
@@ -124,16 +135,17 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list]]
 
 
 def _measure(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles and the key of each document's set (null: empty)."""
+    """doc_id, n_shingles, and the key and sketch of each document's set (null: empty)."""
 
     def measure(batches):
         shingle = Shingler(words)
         for ids, texts in _texts(batches):
             sets = [shingle(t) for t in texts]
             yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(
-                [set_key(s) if len(s) else None for s in sets], pa.int64())], names=["doc_id", "n_shingles", "set_key"])
+                [set_key(s) if len(s) else None for s in sets], pa.int64()), pa.array(
+                [parity_sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_key", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, set_key long")
+    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, set_key long, sketch array<bigint>")
 
 
 def _shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -158,12 +170,25 @@ def _shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return posted.withColumn("lead", lead).where("node <> lead").distinct()
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of pairs of nodes (a, b), those whose whole sets are similar enough."""
-    sized = nodes.select("set_key", "n_shingles")
-    pairs = (pairs.join(sized.toDF("a", "a_size"), "a").join(sized.toDF("b", "b_size"), "b")
-             .where(F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent))
-    pairs = stored(pairs, "shingle-pairs")
+def _parity_distance(a: Column, b: Column) -> Column:
+    """In how many cells two sketches differ, after folding the longer one to the shorter one's length."""
+    def folded(x: Column, y: Column) -> Column:
+        half = F.greatest((F.size(x) / 2).cast("int"), F.lit(1))
+        return F.when(F.size(x) > F.size(y), F.zip_with(F.slice(x, F.lit(1), half), F.slice(x, half + 1, half), lambda i, j: i.bitwiseXOR(j))).otherwise(x)
+
+    apart = F.zip_with(folded(a, b), folded(b, a), lambda i, j: F.bit_count(i.bitwiseXOR(j)))
+    return F.aggregate(apart, F.lit(0), lambda total, i: total + i)
+
+
+def _may_link(percent: int) -> Column:
+    """False for pairs (a, b) that differ too much by size or by sketch."""
+    most = F.floor((F.col("a_size") + F.col("b_size")) * (100 - percent) / (100 + percent))
+    return (F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent) & (
+        _parity_distance(F.col("a_sketch"), F.col("b_sketch")) <= most)
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int, words: int) -> DataFrame:
+    """Of pairs of nodes (a, b, a_size, b_size), those whose whole sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(nodes, "set_key").select(
         F.col("doc_id").alias("wanted_id"), "set_key")
 
@@ -183,6 +208,37 @@ def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, pe
             .where(common * 100 >= (F.col("a_size") + F.col("b_size") - common) * percent).select("a", "b"))
 
 
+def _side(about: DataFrame, name: str) -> DataFrame:
+    return about.toDF(name, f"{name}_size", f"{name}_sketch", f"{name}_part")
+
+
+def _compared(pairs: DataFrame, about: DataFrame, condition: Column) -> DataFrame:
+    return (pairs.distinct().join(_side(about, "a"), "a").join(_side(about, "b"), "b").where(condition)
+            .select("a", "b", "a_size", "b_size"))
+
+
+def _with_lead(shared: DataFrame, about: DataFrame, condition: Column) -> DataFrame:
+    """Each node with the smallest node of each of its signatures."""
+    return _compared(shared.select(F.col("lead").alias("a"), F.col("node").alias("b")), about, condition)
+
+
+def _with_another(shared: DataFrame, about: DataFrame, condition: Column) -> DataFrame:
+    """Each node with one that is drawn anew for each signature, where the two are not connected yet."""
+    drawn = F.first("node").over(Window.partitionBy("signature").orderBy(F.xxhash64("node", "signature")))
+    pairs = shared.select("node", drawn.alias("drawn")).where("node <> drawn")
+    return _compared(pairs.select(F.least("node", "drawn").alias("a"), F.greatest("node", "drawn").alias("b")), about, condition)
+
+
+def _with_all(shared: DataFrame, about: DataFrame, condition: Column) -> DataFrame:
+    """All pairs of one signature that are not connected yet and may link."""
+    posted = shared.join(about, shared["node"] == about["set_key"]).select("signature", "set_key", "size", "sketch", "part")
+    mixed = posted.groupBy("signature").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most")
+    # The smallest node was compared with every other one already; of the rest, the lower node of a pair looks for the higher.
+    open_ = posted.join(mixed.select("signature"), "signature")
+    a, b = (open_.toDF(f"{side}_signature", side, f"{side}_size", f"{side}_sketch", f"{side}_part") for side in "ab")
+    return a.join(b, (F.col("a_signature") == F.col("b_signature")) & (F.col("a") < F.col("b")) & condition).select("a", "b", "a_size", "b_size").distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id for each row of ``docs`` (doc_id, text).
 
@@ -194,20 +250,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     measured = stored(_measure(docs, words), "shingle-counts")
     nodes = stored(measured.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "shingle-nodes")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "shingle-nodes")
     shared = stored(_shared_signatures(docs, words, percent), "shingle-signatures")
-    tested = shared.select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(_similar(tested, docs, nodes, words, percent), "shingle-links")
-    part_of = connected_components(links)
-
-    strays = shared.join(links, (F.col("lead") == F.col("a")) & (F.col("node") == F.col("b")), "left_anti").select("signature", F.col("node").alias("a"))
-    others = strays.join(shared.select("signature", F.col("node").alias("b")), "signature").where("a <> b")
-    across = (others.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-              .join(part_of.toDF("a", "a_part"), "a", "left").join(part_of.toDF("b", "b_part"), "b", "left")
-              .where("coalesce(a_part, a) <> coalesce(b_part, b)").select("a", "b"))
-    late = stored(_similar(across, docs, nodes, words, percent), "shingle-links")
-    if late.count():
-        part_of = connected_components(links.unionByName(late))
+    links = part_of = None
+    for candidates in (_with_lead, _with_another, _with_all):
+        parts = nodes.withColumn("part", F.col("set_key")) if part_of is None else nodes.join(
+            part_of.toDF("set_key", "part"), "set_key", "left").withColumn("part", F.coalesce("part", "set_key"))
+        about = parts.select("set_key", F.col("n_shingles").alias("size"), "sketch", "part")
+        pairs = stored(candidates(shared, about, _may_link(percent) & (F.col("a_part") != F.col("b_part"))), "shingle-pairs")
+        if not pairs.isEmpty():
+            found = stored(_similar(pairs, docs, nodes, percent, words), "shingle-links")
+            links = found if links is None else links.unionByName(found)
+            part_of = connected_components(links)
+    if part_of is None:
+        return measured.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
 
     grouped = nodes.join(part_of.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
