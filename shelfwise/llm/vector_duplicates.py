@@ -232,10 +232,12 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, shard
     have one dimension.
     """
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), "label")
-    valid = rows.where(F.col("label").isNotNull() & usable(F.col("embedding")))
-    same = valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    # Equal vectors are found by a digest of their components, which is far cheaper to sort and join than arrays.
+    twin = F.when(F.col("label").isNotNull() & usable(F.col("embedding")), F.sha2(F.col("embedding").cast("string"), 256))
+    valid = rows.withColumn("twin", twin).where("twin IS NOT NULL")
+    same = valid.groupBy("label", "twin").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     sizes = same.groupBy("label").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
-    nodes = stored(same.join(sizes, "label").select("label", "node", "copies", "embedding", "shards", F.pmod(F.xxhash64("node"), F.col("shards")).cast("int").alias("shard")), "vector-nodes")
+    nodes = stored(same.join(sizes, "label").select("label", "twin", "node", "copies", "embedding", "shards", F.pmod(F.xxhash64("node"), F.col("shards")).cast("int").alias("shard")), "vector-nodes")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
 
     def build(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
@@ -274,10 +276,10 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, shard
                    .applyInPandas(query, "node long, links long, root long"), "vector-links")
     part_of = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counted = (nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(part_of, "node", "left")
-               .select(F.col("label").alias("of_label"), F.col("embedding").alias("of_vector"), F.coalesce("component", "node").alias("component"),
+               .select(F.col("label").alias("of_label"), F.col("twin").alias("of_twin"), F.coalesce("component", "node").alias("component"),
                        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
     component = F.coalesce("component", "vec_id")
-    return (rows.join(counted, (F.col("label") == F.col("of_label")) & (F.col("embedding") == F.col("of_vector")), "left")
+    return (rows.select("vec_id", "label", twin.alias("twin")).join(counted, (F.col("label") == F.col("of_label")) & (F.col("twin") == F.col("of_twin")), "left")
             .select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")))
 
 
