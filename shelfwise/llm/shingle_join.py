@@ -33,18 +33,11 @@ from shelfwise.llm.components import connected_components
 from shelfwise.session import read_table
 
 BAND_RATIO = 1.5
-MAX_REMEMBERED_WORDS = 1_000_000
+# Words of more bytes than this are hashed one by one.
+LONG_WORD = 256
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-class _WordIds(dict):
-    """64-bit hashes of words, remembered for as long as they are few."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        self[word] = found = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        return found
+# Masks that keep the first 0 to 8 bytes of a little-endian block.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -52,25 +45,63 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-class Shingler:
-    """Turns a text into the sorted hashes of its distinct word n-grams."""
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; on short arrays a sort takes an eighth of the time of ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
 
-    def __init__(self, words: int):
-        self.words, self.ids = words, _WordIds()
 
-    def __call__(self, text: str | None) -> np.ndarray:
-        """Words are runs of non-white-space (ASCII), with A-Z lower-cased.
+def _word_ids(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of all texts, one text after the other, and each text's number of words.
 
-        A text with fewer words than an n-gram is one element; one without
-        words, or null, is the empty set.
-        """
-        found = (text or "").encode("utf-8", "surrogatepass").lower().split()
-        ids = np.fromiter(map(self.ids.__getitem__, found), np.uint64, len(found))
-        size = min(self.words, len(ids))
-        mixed = np.full(len(ids) - size + 1 if size else 0, size, np.uint64)
-        for i in range(size):
-            mixed = _mixed(mixed + ids[i:len(ids) - size + 1 + i])
-        return np.unique(mixed)
+    Words are runs of non-white-space (ASCII), with A-Z lower-cased. They are
+    hashed together, eight bytes of each at a time; the few very long ones
+    are hashed one by one.
+    """
+    encoded = [(text or "").encode("utf-8", "surrogatepass").lower() for text in texts]
+    joined = b" ".join([b"", *encoded, b" " * 8])
+    codes = np.frombuffer(joined, np.uint8)
+    space = (codes == 32) | (codes - np.uint8(9) < 5)
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    hashes = lengths.astype(np.uint64)
+    windows, offset = np.lib.stride_tricks.sliding_window_view(codes, 8), 0
+    open_ = np.flatnonzero(lengths <= LONG_WORD)
+    while len(open_):
+        left = lengths[open_] - offset
+        block = windows[starts[open_] + offset].view("<u8").ravel() & _FIRST_BYTES[np.minimum(left, 8)]
+        hashes[open_] = _mixed(_mixed(hashes[open_] + block))
+        open_, offset = open_[left > 8], offset + 8
+    for i in np.flatnonzero(lengths > LONG_WORD):
+        word = joined[starts[i]:starts[i] + lengths[i]]
+        hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    text_ends = np.cumsum([len(text) + 1 for text in encoded])
+    return hashes, np.diff(np.searchsorted(starts, text_ends, side="right"), prepend=0)
+
+
+def _runs(ids: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` word hashes."""
+    mixed = np.full(max(len(ids) - size + 1, 0), size, np.uint64)
+    for i in range(size):
+        mixed = _mixed(mixed + ids[i:i + len(mixed)])
+    return mixed
+
+
+def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
+    """The sorted hashes of each text's distinct word n-grams.
+
+    A text with fewer words than an n-gram is one element; one without words,
+    or null, is the empty set.
+    """
+    ids, counts = _word_ids(texts)
+    runs, sets, start = _runs(ids, words), [], 0
+    for count in counts.tolist():
+        if count >= words:
+            sets.append(_distinct(runs[start:start + count - words + 1]))
+        else:
+            sets.append(_runs(ids[start:start + count], count)[:min(count, 1)])
+        start += count
+    return sets
 
 
 def set_key(elements: np.ndarray) -> int:
@@ -103,7 +134,7 @@ class PartEnum:
             found.append(self._in_band(elements, band))
             if size * 100 // self.percent >= self.starts[band + 1]:
                 found.append(self._in_band(elements, band + 1))
-        return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+        return _distinct(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
     def _in_band(self, elements: np.ndarray, band: int) -> np.ndarray:
         largest = self.starts[band + 1] - 1
@@ -138,9 +169,8 @@ def _measure(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles, and the key and sketch of each document's set (null: empty)."""
 
     def measure(batches):
-        shingle = Shingler(words)
         for ids, texts in _texts(batches):
-            sets = [shingle(t) for t in texts]
+            sets = shingle_sets(texts, words)
             yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(
                 [set_key(s) if len(s) else None for s in sets], pa.int64()), pa.array(
                 [parity_sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_key", "sketch"])
@@ -152,11 +182,10 @@ def _shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Signature, its smallest node (``lead``) and another node, for signatures of two or more nodes."""
 
     def sign(batches):
-        shingle, scheme, seen = Shingler(words), PartEnum(percent), set()
+        scheme, seen = PartEnum(percent), set()
         for _, texts in _texts(batches):
             keys, signed = [], []
-            for text in texts:
-                elements = shingle(text)
+            for elements in shingle_sets(texts, words):
                 if len(elements) and (key := set_key(elements)) not in seen:
                     seen.add(key)
                     keys.append(key)
@@ -193,10 +222,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int,
         F.col("doc_id").alias("wanted_id"), "set_key")
 
     def shingles(batches):
-        shingle = Shingler(words)
         for batch in batches:
             for start, texts in chunks(batch.column("text")):
-                sets = [shingle(t).view(np.int64) for t in texts]
+                sets = [elements.view(np.int64) for elements in shingle_sets(texts, words)]
                 offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column("set_key").slice(start, len(texts)), pa.ListArray.from_arrays(
                     pa.array(offsets), pa.array(np.concatenate(sets)))], names=["set_key", "shingles"])

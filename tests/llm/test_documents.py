@@ -87,6 +87,21 @@ def test_near_duplicates_match_brute_force(docs, words, percent):
     assert sum(i != p for i, p in part.items()) >= 40
 
 
+@pytest.mark.parametrize("words", [1, 4])
+def test_shingle_hashes_tell_word_runs_apart(words):
+    draw = random.Random(1)
+    texts = [None, "", " ", "a", "A b", " a\x0b b\t", "\x1c a\x85b  c", "z" * 8, "z" * 9 + " " + "z" * 16, "x" * 300 + " y", "é" * 129]
+    texts += ["".join(draw.choice("aB \n\té") for _ in range(draw.randint(0, 60))) for _ in range(500)]
+    hashes = {}
+    for text, found in zip(texts, shingle_join.shingle_sets(texts, words), strict=True):
+        split = (text or "").encode().lower().split()
+        runs = {tuple(split[i:i + words]) for i in range(max(1, len(split) - words + 1))} if split else set()
+        assert len(found) == len(runs)
+        assert hashes.setdefault(frozenset(runs), found.tobytes()) == found.tobytes()
+    assert len(set(hashes.values())) == len(hashes)
+    assert shingle_join.shingle_sets([], words) == []
+
+
 def test_signatures_are_shared_by_all_similar_sets():
     draw = np.random.default_rng(2)
     scheme = shingle_join.PartEnum(85)
