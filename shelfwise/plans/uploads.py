@@ -1,31 +1,44 @@
 """Landing uploaded rating and catalog files as typed tables, and writing sorted rating files.
 
-Ingest reads every uploaded line once, parses it by the format its file name
-fixes, and writes four tables under one folder, each partitioned by
-``file_name``:
+Ingest parses every uploaded line once, by the format its file name fixes, and
+writes these tables under one folder, each partitioned by ``load_id``:
 
 * ``ratings``: integer-id ratings (``ratings-*.csv``)
 * ``catalog``: catalog lines (``products-*.csv``)
 * ``string_ratings``: string-id ratings, user first (``keyed``, ``items``, ``colon``)
 * ``quarantine``: rejected lines with their number and reason
+* ``report``: the files of each load with their line counts, written last
 
-Writes use dynamic partition overwrite, so loading a file again replaces
-only that file's rows, and a run stopped half way is repaired by running it
-again: no file is ever loaded twice.
+A load counts from the moment its report is written, and a file's newest load
+replaces all that earlier ones brought, whichever tables those rows were in.
+Nothing written is changed or removed, so a run stopped half way leaves the
+tables as they were. Read them with :func:`read_uploads` and
+:func:`read_upload_report`, which leave replaced and unfinished loads out.
 """
 
 from __future__ import annotations
 
+import time
+from functools import reduce
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwise.operators.ordering import number_in_order
-from shelfwise.session import output_dir
+from shelfwise.session import output_dir, read_written
 from shelfwise.sources import uploads as up
 from shelfwise.sources.tables import load_ratings, load_upload_lines
 
 STRING_KINDS = ("keyed", "items", "colon")
+UPLOAD_TABLES = {
+    "ratings": "user_id BIGINT, product_id BIGINT, rating DOUBLE, line_no BIGINT, file_name STRING",
+    "catalog": "product_id BIGINT, product_name STRING, line_no BIGINT, file_name STRING",
+    "string_ratings": "user_key STRING, product_key STRING, rating DOUBLE, kind STRING, line_no BIGINT, file_name STRING",
+    "quarantine": "line_no BIGINT, line STRING, reason STRING, kind STRING, file_name STRING",
+    "report": "file_name STRING, kind STRING, n_lines BIGINT, n_blank BIGINT, n_loaded BIGINT, n_rejected BIGINT, starts BOOLEAN",
+}
 
 
 def read_rating_files(spark: SparkSession, root: str) -> DataFrame:
@@ -53,72 +66,80 @@ def read_double_colon_rating_files(spark: SparkSession, root: str) -> DataFrame:
     return up.read_double_colon_rating_files(load_upload_lines(spark, root))
 
 
-def _dynamic_write(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(path))
-
+def parse_uploads(lines: DataFrame) -> DataFrame:
+    """Each line once: ``kind``, the fields of its format, ``valid``, ``reason`` and the line's ``text``.
 
-def ingest_report(lines: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Per-file report plus the typed tables and quarantine, all as DataFrames (nothing written)."""
-    parsed = {
-        "ratings": up.parse_rating_lines(lines),
-        "products": up.parse_product_lines(lines),
-        **{k: up.parse_string_rating_lines(lines, k) for k in STRING_KINDS},
-    }
+    Blank lines have an empty text; a null line counts as blank. Other lines of
+    files with an unknown name are invalid.
+    """
+    lines = lines.withColumn("line", F.coalesce("line", F.lit("")))
+    text = up.strip_one_cr("line")
+    unparsed = lines.select("file_name", "line_no", text.alias("text"), up.file_kind("file_name").alias("kind"), F.lit(False).alias("valid"))
+    unparsed = unparsed.where((F.col("text") == "") | F.col("kind").isNull())
+    parts = [
+        unparsed.withColumn("reason", F.when(F.col("text") != "", "file name")),
+        up.parse_rating_lines(lines).withColumn("kind", F.lit("ratings")),
+        up.parse_product_lines(lines).withColumn("kind", F.lit("products")),
+        *[up.parse_string_rating_lines(lines, k).withColumn("kind", F.lit(k)) for k in STRING_KINDS],
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def ingest_lines(lines: DataFrame, out_dir: str, load_id: int | None = None, whole_files: bool = True) -> DataFrame:
+    """Load ``lines`` into the tables under ``out_dir`` and return the report of all files there.
+
+    Loads are ordered by ``load_id``, by default the time in nanoseconds; a
+    load repeated under the same id with the same lines replaces itself. With
+    ``whole_files`` false, a load without a file's line 1 continues the file
+    instead of replacing it.
+    """
+    load_id = time.time_ns() if load_id is None else load_id
+    parsed = parse_uploads(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    valid, blank = F.col("valid"), F.col("text") == ""
+    report = parsed.groupBy("file_name").agg(
+        F.first("kind").alias("kind"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(blank).alias("n_blank"),
+        F.count_if(valid).alias("n_loaded"),
+        F.count_if(~valid & ~blank).alias("n_rejected"),
+        (F.lit(whole_files) | (F.min("line_no") == 1)).alias("starts"),
+    )
     tables = {
-        "ratings": parsed["ratings"].where("valid").select("user_id", "product_id", "rating", "line_no", "file_name"),
-        "catalog": parsed["products"].where("valid").select("product_id", "product_name", "line_no", "file_name"),
+        "ratings": parsed.where(valid & (F.col("kind") == "ratings")),
+        "catalog": parsed.where(valid & (F.col("kind") == "products")),
+        "string_ratings": parsed.where(valid & F.col("kind").isin(*STRING_KINDS)),
+        "quarantine": parsed.where(~valid & ~blank).withColumnRenamed("text", "line"),
+        "report": report,
     }
-    strings = None
-    for k in STRING_KINDS:
-        part = parsed[k].where("valid").select(
-            "user_key", "product_key", "rating", F.lit(k).alias("kind"), "line_no", "file_name"
-        )
-        strings = part if strings is None else strings.unionByName(part)
-    tables["string_ratings"] = strings
-    rejected = None
-    for k, p in parsed.items():
-        bad = p.where(~F.col("valid")).select(
-            "line_no", F.col("text").alias("line"), "reason", F.lit(k).alias("kind"), "file_name"
-        )
-        rejected = bad if rejected is None else rejected.unionByName(bad)
-    tables["quarantine"] = rejected
-
-    status = None
-    for k, p in parsed.items():
-        s = p.select("file_name", "line_no", F.when(F.col("valid"), "loaded").otherwise("rejected").alias("status"))
-        status = s if status is None else status.unionByName(s)
-    base = lines.select(
-        "file_name", "line_no", up.file_kind("file_name").alias("kind"),
-        (up.strip_one_cr("line") == "").alias("blank"),
-    )
-    joined = base.join(status, ["file_name", "line_no"], "left")
-    # A non-blank line of a file with no known format is rejected.
-    report = joined.groupBy("file_name").agg(
-        F.first("kind", ignorenulls=True).alias("kind"),
-        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
-        F.count_if(F.col("blank")).cast("bigint").alias("n_blank"),
-        F.count_if(~F.col("blank") & (F.col("status") == "loaded")).cast("bigint").alias("n_loaded"),
-        F.count_if(~F.col("blank") & F.coalesce(F.col("status") != "loaded", F.lit(True))).cast("bigint").alias("n_rejected"),
-    )
-    return report, tables
+    for name, rows in tables.items():
+        (rows.to(StructType.fromDDL(UPLOAD_TABLES[name])).withColumn("load_id", F.lit(load_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_id").parquet(f"{out_dir.rstrip('/')}/{name}"))
+    parsed.unpersist()
+    return read_upload_report(lines.sparkSession, out_dir)
 
 
-def ingest_lines(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Parse, write the four tables under ``out_dir`` and return the per-file report.
+def _loads(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    return read_written(spark, f"{out_dir.rstrip('/')}/{name}", StructType.fromDDL(UPLOAD_TABLES[name] + ", load_id BIGINT"))
 
-    The lines are cached for the duration of the writes, so uploads are read
-    once.
-    """
-    kept = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    report, tables = ingest_report(kept)
-    for name, df in tables.items():
-        _dynamic_write(df, f"{out_dir.rstrip('/')}/{name}")
-    _dynamic_write(report.select("kind", "n_lines", "n_blank", "n_loaded", "n_rejected", "file_name"),
-                   f"{out_dir.rstrip('/')}/report")
-    kept.unpersist()
-    written = kept.sparkSession.read.parquet(f"{out_dir.rstrip('/')}/report")
-    return written.select("file_name", "kind", "n_lines", "n_blank", "n_loaded", "n_rejected")
+
+def _current_loads(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Report rows of each file's newest load and of those that continue it."""
+    newest = F.max(F.when(F.col("starts"), F.col("load_id"))).over(Window.partitionBy("file_name"))
+    loads = _loads(spark, out_dir, "report").withColumn("newest", newest)
+    return loads.where(F.col("newest").isNull() | (F.col("load_id") >= F.col("newest")))
+
+
+def read_uploads(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The current rows of ``ratings``, ``catalog``, ``string_ratings`` or ``quarantine`` under ``out_dir``."""
+    current = _current_loads(spark, out_dir).select("file_name", "load_id")
+    return _loads(spark, out_dir, name).join(current, ["file_name", "load_id"], "left_semi").drop("load_id")
+
+
+def read_upload_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per uploaded file: its kind, and how many lines are blank, loaded and rejected."""
+    counts = [F.sum(c).alias(c) for c in ("n_lines", "n_blank", "n_loaded", "n_rejected")]
+    return _current_loads(spark, out_dir).groupBy("file_name").agg(F.first("kind").alias("kind"), *counts)
 
 
 def ingest_uploads(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,6 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from shelfwise.operators.stats import latest_per_pair
 from shelfwise.plans.uploads import ingest_lines
-from shelfwise.session import materialize, release
+from shelfwise.session import materialize, read_written, release
 from shelfwise.sources.reviews import parse_review_blocks
 
 RATING_KEY = ["user_id", "product_id", "rating", "rated_at", "loaded_at"]
@@ -42,16 +41,6 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path``, empty as long as nothing has been written there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def ingest_ratings(
     stream: DataFrame, table: str, quarantine: str, checkpoint: str, available_now: bool = False,
 ) -> StreamingQuery:
@@ -72,7 +61,7 @@ def ingest_ratings(
         days = [r["loaded_on"] for r in rows.select("loaded_on").distinct().collect()]
         if not days:
             return
-        earlier = _read_written(spark, path, written).where(F.col("loaded_on").isin(days) & (F.col("batch_id") != batch_id)).alias("earlier")
+        earlier = read_written(spark, path, written).where(F.col("loaded_on").isin(days) & (F.col("batch_id") != batch_id)).alias("earlier")
         same = [F.col(f"new.{c}").eqNullSafe(F.col(f"earlier.{c}")) for c in [*RATING_KEY, "loaded_on"]]
         new = rows.alias("new").join(earlier, reduce(and_, same), "left_anti")
         _replace_partitions(new.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["loaded_on", "batch_id"])
@@ -185,11 +174,13 @@ def ingest_uploads(
 ) -> StreamingQuery:
     """Land uploaded files as they arrive, with the same tables and report as the batch ingest.
 
-    Each micro-batch holds whole files; the batch ingest replaces partitions
-    by file name, so a replayed batch loads nothing twice.
+    A file may be split over several micro-batches, its line 1 first: a batch
+    with that line replaces the file, one without it continues it. Loads are
+    named by batch id, so a replayed batch replaces itself. ``out_dir`` belongs
+    to this one stream; batch loads need a folder of their own.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        ingest_lines(batch, out_dir)
+        ingest_lines(batch, out_dir, load_id=batch_id, whole_files=False)
 
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 

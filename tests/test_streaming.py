@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.stats import latest_per_pair
+from shelfwise.plans.uploads import read_upload_report
 from shelfwise.streaming import jobs
 
 RATING_SCHEMA = "user_id BIGINT, product_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, loaded_at TIMESTAMP"
@@ -105,3 +106,16 @@ def test_review_stream_matches_batch_conversion(spark, scratch_dir):
     want = reviews_to_ratings(spark.createDataFrame(blocks, schema))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert spark.read.parquet(f"{scratch_dir}/r").count() == 1
+
+
+def test_a_file_split_over_two_batches_stays_whole(spark, scratch_dir):
+    schema = spark.createDataFrame([], "file_name STRING, line_no BIGINT, line STRING").schema
+    # Made up for the test: one file in two parts, then the same file uploaded again.
+    parts = [[("ratings-a.csv", 1, "1,2,3.0"), ("ratings-a.csv", 2, "bad")], [("ratings-a.csv", 3, "1,3,4.0")],
+             [("ratings-a.csv", 1, "5,6,1.0")]]
+    seen = []
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{scratch_dir}/in/part-{i}")
+        _run(jobs.ingest_uploads(_stream(spark, schema, f"{scratch_dir}/in"), f"{scratch_dir}/out", f"{scratch_dir}/cp", available_now=True))
+        seen += [(r["n_lines"], r["n_loaded"], r["n_rejected"]) for r in read_upload_report(spark, f"{scratch_dir}/out").collect()]
+    assert seen == [(2, 1, 1), (3, 2, 1), (1, 1, 0)]

@@ -19,17 +19,33 @@ def test_ingest_is_idempotent_and_replaces_only_reuploaded_files(spark, scratch_
     assert (report["ratings-a.csv"]["n_loaded"], report["ratings-a.csv"]["n_rejected"],
             report["ratings-a.csv"]["n_blank"]) == (1, 1, 1)
     up.ingest_lines(first, out)
-    ratings = spark.read.parquet(f"{out}/ratings")
+    ratings = up.read_uploads(spark, out, "ratings")
     assert ratings.count() == 1
-    strings = spark.read.parquet(f"{out}/string_ratings")
+    strings = up.read_uploads(spark, out, "string_ratings")
     assert sorted((r["user_key"], r["product_key"]) for r in strings.collect()) == [("U1", "P1"), ("U2", "P2")]
-    assert spark.read.parquet(f"{out}/quarantine").select("reason").first()["reason"] == "field count"
+    assert up.read_uploads(spark, out, "quarantine").select("reason").first()["reason"] == "field count"
 
     again = spark.createDataFrame([("ratings-a.csv", 1, "7,8,1.5"), ("ratings-a.csv", 2, "9,9,2.0")], LINES_SCHEMA)
     up.ingest_lines(again, out)
-    ratings = spark.read.parquet(f"{out}/ratings")
+    ratings = up.read_uploads(spark, out, "ratings")
     assert sorted((r["user_id"], r["product_id"]) for r in ratings.collect()) == [(7, 8), (9, 9)]
-    assert spark.read.parquet(f"{out}/string_ratings").count() == 2
+    assert up.read_uploads(spark, out, "string_ratings").count() == 2
+    assert up.read_uploads(spark, out, "quarantine").count() == 0  # the clean upload replaced the bad line too
+
+    report = up.ingest_lines(spark.createDataFrame([("ratings-a.csv", 1, "bad"), ("notes.txt", 1, "x")], LINES_SCHEMA), out)
+    assert {r["file_name"]: (r["n_loaded"], r["n_rejected"]) for r in report.collect()} == {
+        "ratings-a.csv": (0, 1), "notes.txt": (0, 1), "keyed-b.csv": (1, 0), "items-c.csv": (1, 0)}
+    assert up.read_uploads(spark, out, "ratings").count() == 0
+    assert up.read_uploads(spark, out, "quarantine").count() == 2
+
+
+def test_a_load_stopped_before_its_report_changes_nothing(spark, scratch_dir):
+    # Made up for the test: rows of a second load whose report was never written.
+    out = f"{scratch_dir}/stopped"
+    up.ingest_lines(spark.createDataFrame([("ratings-a.csv", 1, "1,2,3.0")], LINES_SCHEMA), out, load_id=1)
+    stray = spark.createDataFrame([(8, 8, 1.0, 1, "ratings-a.csv")], up.UPLOAD_TABLES["ratings"])
+    stray.write.parquet(f"{out}/ratings/load_id=2")
+    assert [r["user_id"] for r in up.read_uploads(spark, out, "ratings").collect()] == [1]
 
 
 def test_export_replaces_the_previous_one_whole(spark, scratch_dir):
