@@ -158,7 +158,14 @@ def _hashed_split(ratings: DataFrame) -> DataFrame:
     return prep.split_ratings(ratings, bucket=prep.hashed_pair_bucket())
 
 
-def _grid_trials(data, split_col: str, n_validation: int, parallelism: int = 4):
+def _rmse(model, held_out: DataFrame, n: int) -> tuple[float | None, int]:
+    """RMSE over ``n`` held-out encoded rows, and how many of them the model scored."""
+    scored = model.model.transform(held_out.select("_uidx", "_pidx", "rating"))
+    row = met.rmse(scored.select(F.col("rating").cast("double"), F.col("prediction").cast("double")), n).first()
+    return row["rmse"], row["n_scored"]
+
+
+def _grid_trials(data, split_col: str, parallelism: int = 4):
     """Fit every grid model on the training rows and score the validation rows.
 
     Trials are independent, so up to ``parallelism`` of them run at once
@@ -166,6 +173,7 @@ def _grid_trials(data, split_col: str, n_validation: int, parallelism: int = 4):
     """
     training = data.encoded.where(F.col(split_col) == prep.SPLIT_TRAINING)
     validation = data.encoded.where(F.col(split_col) == prep.SPLIT_VALIDATION)
+    n_validation = validation.count()
     grid = [
         (rank, reg, iterations)
         for rank in ALS_GRID_RANKS for reg in ALS_GRID_REGS for iterations in ALS_GRID_ITERATIONS
@@ -174,11 +182,9 @@ def _grid_trials(data, split_col: str, n_validation: int, parallelism: int = 4):
     def run(args):
         trial, (rank, reg, iterations) = args
         model = fit_encoded(data, training, rank=rank, iterations=iterations, reg=reg)
-        scored = model.model.transform(validation.select("_uidx", "_pidx", "rating"))
-        scored = scored.select(F.col("rating").cast("double"), F.col("prediction").cast("double"))
-        row = met.rmse(scored, n_validation).first()
+        rmse, n_scored = _rmse(model, validation, n_validation)
         return {"trial": trial, "rank": rank, "reg": reg, "iterations": iterations,
-                "validation_rmse": row["rmse"], "n_scored": row["n_scored"], "model": model}
+                "validation_rmse": rmse, "n_scored": n_scored, "model": model}
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(run, enumerate(grid, start=1)))
@@ -189,8 +195,7 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
     ratings = load_ratings(spark, root, ["user_id", "product_id", "rating"])
     split = _hashed_split(ratings)
     data = encode_for_als(split, extra=("split",))
-    n_val = data.encoded.where(F.col("split") == prep.SPLIT_VALIDATION).count()
-    trials = _grid_trials(data, "split", n_val)
+    trials = _grid_trials(data, "split")
     rows = [(t["trial"], t["rank"], float(t["reg"]), t["iterations"], t["validation_rmse"], t["n_scored"])
             for t in trials]
     return literal_rows(
@@ -198,23 +203,42 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def tuned_recommendations(spark: SparkSession, root: str) -> DataFrame:
+def _tune(spark: SparkSession, split: DataFrame, seeds: DataFrame):
+    """The best grid model for the split ratings and the seeds, and the report of its choice.
+
+    Training is the training split plus the seeds, encoded once for all eight
+    fits. The model with the lowest validation RMSE wins, the earliest trial on
+    a tie, and it alone is scored on the test split.
+    """
+    rows = split.select("user_id", "product_id", "rating", "split").unionByName(seeds.withColumn("split", F.lit(prep.SPLIT_TRAINING)))
+    data = encode_for_als(rows, extra=("split",))
+    trials = _grid_trials(data, "split")
+    best = min(trials, key=lambda t: (t["validation_rmse"] is None, t["validation_rmse"] or 0.0, t["trial"]))
+    test = data.encoded.where(F.col("split") == prep.SPLIT_TEST)
+    test_rmse, _ = _rmse(best["model"], test, test.count())
+    report = literal_rows(
+        spark,
+        [(t["trial"], t["rank"], float(t["reg"]), t["iterations"], t["validation_rmse"], t is best, test_rmse if t is best else None)
+         for t in trials],
+        "trial INT, rank INT, reg DOUBLE, iterations INT, validation_rmse DOUBLE, chosen BOOLEAN, test_rmse DOUBLE",
+    )
+    baseline = F.when(F.col("chosen"), met.baseline_rmse(split).select("baseline_rmse").scalar())
+    report = report.withColumn("baseline_rmse", baseline)
+    return best["model"], report.withColumn("improvement_pct", met.improvement_pct("baseline_rmse", "test_rmse"))
+
+
+def tuned_recommendations(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
     """Each asking shopper's 50 best unseeded catalog products under the best grid ALS model.
 
-    Training is the hashed-bucket training split plus the seeds (cached once
-    for all eight fits); the model with the lowest validation RMSE (earliest
-    trial on a tie) ranks the candidates.
+    Every trial's validation RMSE, and the chosen model's test RMSE and its gain
+    over always predicting the mean, are written to ``report_path`` or a new
+    folder from :func:`output_dir`.
     """
     ratings, products, requests = _inputs(spark, root)
     catalog = cat.dedupe_catalog(products)
-    split = _hashed_split(ratings)
-    seeds = catalog_seeds(requests, catalog).withColumn("split", F.lit(prep.SPLIT_TRAINING))
-    rows = split.select("user_id", "product_id", "rating", "split").unionByName(seeds)
-    data = encode_for_als(rows, extra=("split",))
-    n_val = data.encoded.where(F.col("split") == prep.SPLIT_VALIDATION).count()
-    trials = _grid_trials(data, "split", n_val)
-    valid = [t for t in trials if t["validation_rmse"] is not None]
-    best = min(valid, key=lambda t: (t["validation_rmse"], t["trial"]))["model"] if valid else trials[0]["model"]
+    seeds = catalog_seeds(requests, catalog)
+    best, report = _tune(spark, _hashed_split(ratings), seeds)
+    report.write.parquet(report_path or output_dir(spark, "tuning-report"))
     recs = best.recommend_unseen(
         seeds.select("user_id"), seeds.select("user_id", "product_id"), TUNED_TOP_K,
         catalog.select("product_id"),
@@ -225,6 +249,12 @@ def tuned_recommendations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def tuned_model_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every grid trial's validation RMSE; for the chosen one also its test RMSE and its gain over the mean."""
+    ratings, products, requests = _inputs(spark, root)
+    return _tune(spark, _hashed_split(ratings), catalog_seeds(requests, cat.dedupe_catalog(products)))[1]
+
+
 def recommend_for_all_users(spark: SparkSession, root: str) -> DataFrame:
     """Every shopper's ten best unrated catalog products from ALS (rank 10, 20 iterations, reg 0.01)."""
     ratings = load_ratings(spark, root, ["user_id", "product_id", "rating"])
