@@ -17,6 +17,9 @@ from shelfwise.session import output_dir
 MAX_BROADCAST_ROWS = 200_000
 # Texts are handed to Python code in slices of about this many bytes.
 CHUNK_BYTES = 4_000_000
+# A narrow table whose size is known is written by this many tasks, and one more for each further lot of rows.
+SMALL_TABLE_TASKS = 16
+ROWS_PER_TASK = 250_000
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
@@ -30,13 +33,18 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return output_dir(spark, name)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, max_rows: int | None = None) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it from there.
 
     Later steps start from the written rows, so a lost executor costs at most
-    the tasks it was running, and a table used twice is computed once.
+    the tasks it was running, and a table used twice is computed once. Where
+    ``max_rows`` bounds the number of (narrow) rows, tasks and files are no
+    more than they need; loops over small tables would else spend their time
+    on nearly empty tasks.
     """
     folder = scratch_folder(df.sparkSession, name)
+    if max_rows is not None:
+        df = df.coalesce(SMALL_TABLE_TASKS + max_rows // ROWS_PER_TASK)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

@@ -12,28 +12,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node in a link to a smaller one.
 
     ``links`` has two integer columns, ``a`` and ``b``; order, repeats and
-    links of a node to itself do not matter. Components are the least node's
-    stars that remain when large-star and small-star steps change nothing: the
-    first hangs a node's larger neighbours below its smallest one, the second
-    its smaller neighbours. Each step is a grouped minimum and a join back, so
-    a node with many links is split like any skewed key. Nodes that are their
-    own component's smallest do not appear.
+    links of a node to itself do not matter. Large-star and small-star steps
+    take turns until only stars are left: the first hangs a node's larger
+    neighbours below its smallest one, the second its smaller neighbours. Each
+    step is a grouped minimum and a join back that turns every link into one
+    other link, so links never grow in number, and a node with many links is
+    split like any skewed key. Nodes that are their own component's smallest do
+    not appear.
     """
     larger, smaller = F.greatest("a", "b"), F.least("a", "b")
     edges = stored(links.where("a <> b").select(larger.alias("node"), smaller.alias("component")).distinct(), "links")
-    before = None
-    while (now := _fingerprint(edges)) != before:
-        before = now
+    while _tangled(edges):
+        count = edges.count()
         both = edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
         least = both.groupBy("node").agg(F.min("component").alias("least")).select("node", F.least("node", "least").alias("least"))
         hung = both.where("component > node").join(least, "node").select(F.col("component").alias("node"), F.col("least").alias("component"))
-        hung = stored(hung.distinct(), "links")
+        hung = stored(hung, "links", max_rows=count)
         least = hung.groupBy("node").agg(F.min("component").alias("least"))
-        moved = hung.join(least, "node").where("component <> least").select(F.col("component").alias("node"), F.col("least").alias("component"))
-        edges = stored(moved.unionByName(least.withColumnRenamed("least", "component")).distinct(), "links")
+        # A link to the smallest neighbour stays; the others hang from it.
+        moved = F.when(F.col("component") > F.col("least"), F.col("component")).otherwise(F.col("node"))
+        edges = stored(hung.join(least, "node").select(moved.alias("node"), F.col("least").alias("component")).distinct(), "links", max_rows=count)
     return edges
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    # The sum of 64-bit hashes, as a decimal so that it cannot overflow.
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first())
+def _tangled(edges: DataFrame) -> bool:
+    """Whether some node hangs from two others, or hangs from one and has others below it."""
+    ends = edges.select("node", F.lit(1).alias("above"), F.lit(0).alias("below")).unionByName(
+        edges.select(F.col("component").alias("node"), F.lit(0).alias("above"), F.lit(1).alias("below")))
+    counts = ends.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return counts.agg(F.max((F.col("above") + F.col("below") > 1) & (F.col("above") > 0))).first()[0] or False

@@ -165,38 +165,42 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list]]
             yield batch.column("doc_id").slice(start, len(texts)), texts
 
 
-def _measure(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, and the key and sketch of each document's set (null: empty)."""
+def _measure(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, n_shingles, and the key, sketch and signatures of each document's set.
+
+    An empty set has none of the three. Signatures are given once for equal sets of one task.
+    """
 
     def measure(batches):
+        scheme, seen = PartEnum(percent), set()
         for ids, texts in _texts(batches):
             sets = shingle_sets(texts, words)
-            yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(
-                [set_key(s) if len(s) else None for s in sets], pa.int64()), pa.array(
-                [parity_sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_key", "sketch"])
-
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, set_key long, sketch array<bigint>")
-
-
-def _shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Signature, its smallest node (``lead``) and another node, for signatures of two or more nodes."""
-
-    def sign(batches):
-        scheme, seen = PartEnum(percent), set()
-        for _, texts in _texts(batches):
-            keys, signed = [], []
-            for elements in shingle_sets(texts, words):
-                if len(elements) and (key := set_key(elements)) not in seen:
-                    seen.add(key)
-                    keys.append(key)
-                    signed.append(scheme.signatures(elements))
-            lengths = [len(s) for s in signed]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*signed, np.zeros(0, np.int64)])), pa.array(
-                np.repeat(np.array(keys, np.int64), lengths))], names=["signature", "node"])
-
-    posted = docs.select("doc_id", "text").mapInArrow(sign, "signature long, node long")
-    lead = F.first("node").over(Window.partitionBy("signature").orderBy("node"))
-    return posted.withColumn("lead", lead).where("node <> lead").distinct()
+            keys = [set_key(s) if len(s) else None for s in sets]
+            signed = []
+            for elements, key in zip(sets, keys):
+                signed.append(None if key is None or key in seen else scheme.signatures(elements))
+                seen.add(key)
+            yield pa.RecordBatch.from_arrays([
+                ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
+                pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64())), pa.array(signed, pa.list_(pa.int64())),
+            ], names=["doc_id", "n_shingles", "set_key", "sketch", "signatures"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        measure, "doc_id long, n_shingles long, set_key long, sketch array<bigint>, signatures array<bigint>")
+
+
+def _shared_signatures(measured: DataFrame) -> DataFrame:
+    """Signature, its smallest node (``lead``) and another node, for signatures of two or more nodes.
+
+    Nearly all signatures belong to one node. They are dealt out once and
+    dropped by a hash aggregate; the few that are left form the hash table of
+    the join, so the many are never sorted.
+    """
+    posted = measured.select(F.explode("signatures").alias("signature"), F.col("set_key").alias("node"))
+    # Filters that the join would add to one side only: with them on both, both read the same shuffle.
+    posted = posted.where("signature IS NOT NULL AND node IS NOT NULL").repartition("signature")
+    leads = posted.groupBy("signature").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead <> last")
+    return posted.join(leads.drop("last").hint("shuffle_hash"), "signature").where("node <> lead").distinct()
 
 
 def _parity_distance(a: Column, b: Column) -> Column:
@@ -276,20 +280,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     words link with nothing. Rows that repeat a doc_id are compared by their own
     texts and keep their own result rows. An empty table gives no rows.
     """
-    measured = stored(_measure(docs, words), "shingle-counts")
+    measured = stored(_measure(docs, words, percent), "shingle-counts")
     nodes = stored(measured.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "shingle-nodes")
-    shared = stored(_shared_signatures(docs, words, percent), "shingle-signatures")
-    links = part_of = None
+    shared = stored(_shared_signatures(measured), "shingle-signatures")
+    part_of = None
     for candidates in (_with_lead, _with_another, _with_all):
         parts = nodes.withColumn("part", F.col("set_key")) if part_of is None else nodes.join(
             part_of.toDF("set_key", "part"), "set_key", "left").withColumn("part", F.coalesce("part", "set_key"))
         about = parts.select("set_key", F.col("n_shingles").alias("size"), "sketch", "part")
         pairs = stored(candidates(shared, about, _may_link(percent) & (F.col("a_part") != F.col("b_part"))), "shingle-pairs")
         if not pairs.isEmpty():
-            found = stored(_similar(pairs, docs, nodes, percent, words), "shingle-links")
-            links = found if links is None else links.unionByName(found)
-            part_of = connected_components(links)
+            links = _similar(pairs, docs, nodes, percent, words)
+            # What is connected already goes in as one link per node.
+            part_of = connected_components(links if part_of is None else links.unionByName(part_of.toDF("a", "b")))
     if part_of is None:
         return measured.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
 
