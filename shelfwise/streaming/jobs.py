@@ -122,11 +122,16 @@ def daily_counts(
     so Spark keeps a day's partial aggregates in checkpointed state, emits the
     day once in append mode when the stream has moved past it, then forgets
     it. Rows that do not count still move the watermark; groups with nothing
-    counted are not emitted. Results land in an exactly-once file sink.
+    counted are not emitted. A row dated more than ``slack_days`` after its own
+    arrival has a wrong date: it is left out before it can move the watermark,
+    which would close every day before it, and counted in the observed metric
+    ``misdated_rows``. Results land in an exactly-once file sink.
     """
     day = F.to_date(F.col(event_col))
     closes = F.timestamp_add("DAY", F.lit(close_after_days + 1), day.cast("timestamp"))
     rows = stream.where(F.col(event_col).isNotNull())
+    misdated = F.col(event_col) > F.timestamp_add("DAY", F.lit(slack_days), F.col(arrival_col))
+    rows = rows.observe("misdated_rows", F.count_if(misdated).alias("misdated_rows")).where(~misdated)
     rows = rows.withColumn("day", day).withColumn("closes_at", closes).withColumn("_usable", usable)
     rows = rows.withWatermark("closes_at", f"{close_after_days + 1 + slack_days} days")
     timely = F.col(arrival_col) < F.col("closes_at")
