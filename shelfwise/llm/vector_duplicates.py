@@ -4,9 +4,11 @@ Equal vectors are collapsed first. The rest are cut into shards of bounded size
 within each label, and one hierarchical graph is built and stored per shard.
 Every vector then queries every shard of its label. A search keeps a beam of
 the nearest vectors seen; a beam that ends up full of links is widened, and so
-are all beams of a block until an audit against brute force passes. Links are
-verified by cosine in double precision, counted where they are found, and
-reduced to a spanning forest, so a group of copies never leaves a task as pairs.
+are all beams of a block until an audit against brute force passes. The audit
+looks for the nearest neighbours as well as for links, so it has something to
+find where links are rare. Links are verified by cosine in double precision,
+counted where they are found, and reduced to a spanning forest, so a group of
+copies never leaves a task as pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ LEVEL_SHARE = 16
 BLOCK = 256
 START_BEAM = 32
 AUDIT_QUERIES = 64
+AUDIT_NEIGHBOURS = 10
 AUDIT_RECALL = 0.999
 
 
@@ -172,11 +175,31 @@ def find_links(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, known:
     ``exact`` and ``queries`` are unit vectors in double precision, in which every link is verified.
     """
     audited = np.linspace(0, len(queries) - 1, min(AUDIT_QUERIES, len(queries))).astype(int)
-    true = np.count_nonzero(queries[audited] @ exact.T >= threshold)
+    beam = _audited_beam(graph, exact, queries[audited], known[audited], threshold)
+    return _widening_search(graph, exact, queries, known, threshold, beam)
+
+
+def _audited_beam(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, known: np.ndarray, threshold: float) -> int:
+    """The first beam that finds enough of the queries' links and of their nearest neighbours, whatever their cosine.
+
+    A vector's own row is known beforehand and does not count.
+    """
     beam = START_BEAM
-    while _widening_search(graph, exact, queries[audited], known[audited], threshold, beam)[0].size < AUDIT_RECALL * true:
+    if 8 * beam >= len(exact):
+        return beam
+    cosines = np.where(np.arange(len(exact)) == known[:, None], -np.inf, queries @ exact.T)
+    linked = np.count_nonzero(cosines >= threshold)
+    # Searches compute in single precision.
+    nearest = np.partition(cosines, -AUDIT_NEIGHBOURS, axis=1)[:, -AUDIT_NEIGHBOURS, None] - 1e-6
+    while 8 * beam < len(exact):
+        rows, near = graph.search(queries.astype(np.float32), beam, known)
+        found = np.count_nonzero((near >= nearest) & (rows != known[:, None]), axis=1)
+        if np.minimum(found, AUDIT_NEIGHBOURS).sum() >= AUDIT_RECALL * AUDIT_NEIGHBOURS * len(queries):
+            query, row = _widening_search(graph, exact, queries, known, threshold, beam)
+            if np.count_nonzero(row != known[query]) >= AUDIT_RECALL * linked:
+                break
         beam *= 2
-    return _widening_search(graph, exact, queries, known, threshold, beam)
+    return beam
 
 
 def _widening_search(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, known: np.ndarray, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shelfwise.llm.neighbours import nearest_neighbours
-from shelfwise.llm.vector_duplicates import near_duplicate_vectors
+from shelfwise.llm.vector_duplicates import SmallWorld, find_links, near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
 
@@ -67,3 +67,17 @@ def test_duplicate_links_and_components_match_brute_force(table, vectors, shard_
     assert [found[i]["n_links"] for i in range(len(vectors))] == linked.sum(axis=1).tolist()
     assert [found[i]["component_id"] for i in range(len(vectors))] == part.tolist()
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i and found[i]["kept"] for i in range(9001, 9007))
+
+
+def test_rare_links_are_found_in_a_poorly_linked_graph():
+    draw = np.random.default_rng(3)
+    unit = draw.normal(size=(2000, 32))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    # Made up for the test: few links per vector, so that narrow searches end early, and a near copy for one query in fifty.
+    graph = SmallWorld(unit.astype(np.float32))
+    graph.levels[-1][:, 3:] = -1
+    queries = draw.normal(size=(1000, 32))
+    queries[4::50] = unit[:1000:50] + draw.normal(size=(20, 32)) * 0.02
+    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    query, row = find_links(graph, unit, queries, np.full(1000, -1), 0.93)
+    assert sorted(zip(query.tolist(), row.tolist())) == [(4 + i, i) for i in range(0, 1000, 50)]
