@@ -117,30 +117,32 @@ def daily_counts(
 
     A ``usable`` row counts only if it arrives (``arrival_col``) before its
     day's end plus ``close_after_days``; later rows are dropped and counted in
-    the query's observed metric ``late_rows``. The watermark is on each row's
-    closing time (with ``slack_days`` for rows stamped after their arrival),
-    so Spark keeps a day's partial aggregates in checkpointed state, emits the
-    day once in append mode when the stream has moved past it, then forgets
-    it. Rows that do not count still move the watermark; groups with nothing
-    counted are not emitted. A row dated more than ``slack_days`` after its own
-    arrival has a wrong date: it is left out before it can move the watermark,
-    which would close every day before it, and counted in the observed metric
-    ``misdated_rows``. Results land in an exactly-once file sink.
+    the query's observed metric ``late_rows``. The watermark follows arrival
+    times, which may be up to ``slack_days`` out of order. A day's rows form one
+    session from the first arrival to the closing time, so Spark keeps its
+    partial aggregates in checkpointed state, emits the day once in append mode
+    when arrivals have moved past that time, then forgets it. Rows that do not
+    count still move the watermark; groups with nothing counted are not emitted.
+    A row dated more than ``slack_days`` after its own arrival counts in its day
+    like any other and closes no day; the observed metric ``misdated_rows``
+    tells how many there are. Results land in an exactly-once file sink.
     """
     day = F.to_date(F.col(event_col))
     closes = F.timestamp_add("DAY", F.lit(close_after_days + 1), day.cast("timestamp"))
     rows = stream.where(F.col(event_col).isNotNull())
     misdated = F.col(event_col) > F.timestamp_add("DAY", F.lit(slack_days), F.col(arrival_col))
-    rows = rows.observe("misdated_rows", F.count_if(misdated).alias("misdated_rows")).where(~misdated)
+    rows = rows.observe("misdated_rows", F.count_if(misdated).alias("misdated_rows"))
     rows = rows.withColumn("day", day).withColumn("closes_at", closes).withColumn("_usable", usable)
-    rows = rows.withWatermark("closes_at", f"{close_after_days + 1 + slack_days} days")
+    rows = rows.withWatermark(arrival_col, f"{slack_days} days")
     timely = F.col(arrival_col) < F.col("closes_at")
     rows = rows.observe("late_rows", F.count_if(F.col("_usable") & ~timely).alias("late_rows"))
     counted = F.col("_usable") & timely
+    # All sessions of a day end when it closes, so they overlap and merge into one.
+    open_for = F.concat((F.unix_micros("closes_at") - F.unix_micros(arrival_col)).cast("string"), F.lit(" microseconds"))
     measures = [F.count_if(counted).cast("bigint").alias(count_name)]
     measures += [F.sum(F.when(counted, value)).alias(name) for name, value in sums.items()]
-    agg = rows.groupBy(*keys, "day", "closes_at").agg(*measures)
-    emitted = agg.where(F.col(count_name) > 0).drop("closes_at")
+    agg = rows.groupBy(*keys, "day", F.session_window(arrival_col, open_for)).agg(*measures)
+    emitted = agg.where(F.col(count_name) > 0).drop("session_window")
     writer = emitted.writeStream.outputMode("append").format("parquet").option("path", out_path)
     return _start(writer, checkpoint, available_now)
 

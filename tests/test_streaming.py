@@ -77,7 +77,7 @@ def test_daily_counts_close_days_and_drop_late_rows(spark, scratch_dir):
     src = f"{scratch_dir}/in"
     # Made up for the test: a far-future NaN heartbeat closes every remaining day.
     heartbeat = (-1, -1, float("nan"), dt.datetime(2100, 1, 1), dt.datetime(2100, 1, 1))
-    # Made up for the test: a rating dated decades after its arrival, which must not close any day.
+    # Made up for the test: a rating dated decades after its arrival, which counts in its own day and must not close any other.
     misdated = (8, 10, 5.0, dt.datetime(2090, 1, 1), _ts(0, 3))
     _write_batches(spark, [RATINGS[0], misdated, *RATINGS[1:], heartbeat], schema, src)
     q = jobs.daily_product_counts(_stream(spark, schema, src), f"{scratch_dir}/out", f"{scratch_dir}/cp",
@@ -87,7 +87,8 @@ def test_daily_counts_close_days_and_drop_late_rows(spark, scratch_dir):
            for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
     d0, d1, d3 = dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 4)
     # Day 0 closes at day 8: the row loaded on day 9 is late, the one loaded on day 20 too.
-    assert out == {(10, d0): (2, 8.0), (10, d1): (1, 2.0), (11, d1): (1, 3.0), (12, d3): (1, 2.5)}
+    assert out == {(10, d0): (2, 8.0), (10, d1): (1, 2.0), (11, d1): (1, 3.0), (12, d3): (1, 2.5),
+                   (10, dt.date(2090, 1, 1)): (1, 5.0)}
     seen = {name: sum(p["observedMetrics"][name][name] for p in q.recentProgress if name in p.get("observedMetrics", {}))
             for name in ("late_rows", "misdated_rows")}
     assert seen == {"late_rows": 2, "misdated_rows": 1}
