@@ -10,23 +10,47 @@ documents that cross block boundaries.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END_OF_DOCUMENT = 50256
 TOKEN_BYTES = 4
 BLOCK_TOKENS = 1 << 16
+# So many bytes of the files are read by one task.
+TASK_BYTES = 1 << 24
+
+
+def file_system(path: str) -> tuple[FileSystem, str]:
+    """The file system of a path as Spark names it, and the path within it."""
+    return FileSystem.from_uri(quote(path, safe=":/@") if ":/" in path else path)
 
 
 def read_token_files(spark: SparkSession, path: str, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """file, block and tokens (bytes) for the token files at ``path``, each file below 2 GB."""
+    """file, block and tokens (bytes) for the token files at ``path``, of any size.
+
+    Spark only lists the files. Their blocks are dealt out to tasks, each of
+    which reads the bytes of one block at a time, so ``path`` must lie on
+    storage that all executors share and that pyarrow can open.
+    """
     size = block_tokens * TOKEN_BYTES
-    files = spark.read.format("binaryFile").load(path).where("length > 0")
-    cut = files.select(F.col("path").alias("file"), "content", F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / size))).alias("block"))
-    return cut.select("file", "block", F.substring("content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("tokens"))
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length").where("length > 0")
+    tasks = -(-(files.agg(F.sum("length")).first()[0] or 1) // TASK_BYTES)
+    blocks = files.select("file", F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / size))).alias("block"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, block in zip(batch.column("file").to_pylist(), batch.column("block").to_pylist()):
+                system, name = file_system(file)
+                with system.open_input_file(name) as source:
+                    tokens = source.read_at(size, block * size)
+                yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([block], pa.int64()), pa.array([tokens], pa.binary())], names=["file", "block", "tokens"])
+
+    return blocks.repartition(tasks, "file", "block").mapInArrow(read, "file string, block long, tokens binary")
 
 
 def _find_ends(blocks: DataFrame, end_id: int) -> DataFrame:

@@ -163,6 +163,14 @@ def test_token_counts_across_blocks(spark, scratch_dir):
     assert rows == [(i, n, i < 60) for i, n in enumerate(lengths)]
 
 
+def test_token_files_may_exceed_two_gigabytes(spark, scratch_dir):
+    # Made up for the test: a file of zeros that takes no room on the disk.
+    with open(f"{scratch_dir}/large file.bin", "wb") as out:
+        out.truncate((1 << 31) + 4)
+    blocks = token_files.read_token_files(spark, scratch_dir, block_tokens=1 << 20)
+    assert blocks.selectExpr("count(*)", "sum(length(tokens))").first()[:] == (513, (1 << 31) + 4)
+
+
 def test_preferences_share_the_prompt(spark):
     turns = "array<struct<role:string,text:string>>"
     made_up = [(1, [("user", "hi"), ("assistant", "yes")], [("user", "hi"), ("assistant", "no")]), (2, [("user", "hi")], [("user", "hi")]), (3, None, [("user", None)])]
