@@ -52,12 +52,14 @@ class PermutationIndex:
         With missing pivots at position n, a shared pivot at positions a and b
         lowers the footrule distance by 2 (n - max(a, b)) against no overlap,
         so the largest sum of n - max(a, b) over the query's files is nearest.
+        Ties go to the smaller row.
         """
-        shared = np.zeros(len(self.vectors), np.int32)
+        shared = np.zeros(len(self.vectors), np.int64)
         for at, pivot in enumerate(pivots):
             file = slice(self.edges[pivot], self.edges[pivot + 1])
             shared[self.rows[file]] += self.nearest - np.maximum(self.position[file], at)
-        return np.argpartition(-shared, count - 1)[:count] if count < len(shared) else np.arange(len(shared))
+        rows = np.arange(len(shared))
+        return np.argpartition(rows - shared * len(shared), count - 1)[:count] if count < len(shared) else rows
 
     def nearest_rows(self, query: np.ndarray, ids: np.ndarray, own: int, k: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of ``rows``, the k with the smallest Euclidean distance, ties to smaller ids, without the query itself."""
@@ -108,7 +110,8 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10, s
             members, block = members.sort_values("vec_id"), block.sort_values("vec_id")
             index, ids = PermutationIndex(matrix(members["embedding"]), pivots), members["vec_id"].to_numpy()
             vectors, owns = matrix(block["embedding"]), block["vec_id"].to_numpy()
-            index.audit(vectors[:AUDIT_QUERIES], owns[:AUDIT_QUERIES], ids, k)
+            audited = np.argsort(pd.util.hash_array(owns), kind="stable")[:AUDIT_QUERIES]
+            index.audit(vectors[audited], owns[audited], ids, k)
             for query, order, own in zip(vectors, index.permutation(vectors), owns):
                 near, distance = index.search(query, order, ids, own, k)
                 found.append(pd.DataFrame({"query_id": own, "vec_id": near, "score": distance}))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfwise.llm.neighbours import nearest_neighbours
+from shelfwise.llm.neighbours import PermutationIndex, nearest_neighbours
 from shelfwise.llm.vector_duplicates import SmallWorld, find_links, near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
@@ -81,3 +81,13 @@ def test_rare_links_are_found_in_a_poorly_linked_graph():
     queries /= np.linalg.norm(queries, axis=1, keepdims=True)
     query, row = find_links(graph, unit, queries, np.full(1000, -1), 0.93)
     assert sorted(zip(query.tolist(), row.tolist())) == [(4 + i, i) for i in range(0, 1000, 50)]
+
+
+def test_of_many_equal_vectors_the_smallest_ids_are_nearest():
+    draw = np.random.default_rng(6)
+    # Made up for the test: more copies of one vector than a search ranks anew.
+    vectors = draw.normal(size=(3000, 16))
+    vectors[500:2500] = vectors[500]
+    index, ids = PermutationIndex(vectors, draw.normal(size=(64, 16))), np.arange(3000)
+    near, distance = index.search(vectors[500], index.permutation(vectors[500:501])[0], ids, 2499, 10)
+    assert near.tolist() == list(range(500, 510)) and not distance.any()
