@@ -12,6 +12,7 @@ containers whose weight falls below a share of the heaviest are dropped.
 from __future__ import annotations
 
 from html.parser import HTMLParser
+from string import ascii_letters
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -154,10 +155,19 @@ class PageReader(HTMLParser):
             self.linked += len(data.strip())
 
 
+def _finished(html: str) -> str:
+    """The page without a comment or tag that is cut off at its end."""
+    comment = html.rfind("<!--")
+    if comment > html.rfind("-->"):
+        html = html[:comment]
+    tag = html.rfind("<")
+    return html[:tag] if tag >= 0 and html[tag + 1:tag + 2] in (*"/!?", *ascii_letters) and ">" not in html[tag:] else html
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the page's article, joined by one space."""
     reader = PageReader()
-    reader.feed(html or "")
+    reader.feed(_finished(html or ""))
     reader.close()
     reader._flush()
     marked = max((block[4] for block in reader.blocks), default=0)
