@@ -4,11 +4,11 @@ Equal vectors are collapsed first. The rest are cut into shards of bounded size
 within each label, and one hierarchical graph is built and stored per shard.
 Every vector then queries every shard of its label. A search keeps a beam of
 the nearest vectors seen; a beam that ends up full of links is widened, and so
-are all beams of a block until an audit against brute force passes. The audit
-looks for the nearest neighbours as well as for links, so it has something to
-find where links are rare. Links are verified by cosine in double precision,
-counted where they are found, and reduced to a spanning forest, so a group of
-copies never leaves a task as pairs.
+are all beams of a shard until an audit passes. The audit plants links: changed
+copies of members must lead back to them, so it has something to find where
+links are rare. Links are verified by cosine in double precision, counted where
+they are found, and reduced to a spanning forest, so a group of copies never
+leaves a task as pairs.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ LEVEL_SHARE = 16
 BLOCK = 256
 START_BEAM = 32
 AUDIT_QUERIES = 64
-AUDIT_NEIGHBOURS = 10
-AUDIT_RECALL = 0.999
 
 
 def _diverse(center: np.ndarray, candidates: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
@@ -169,50 +167,41 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def find_links(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, known: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """All links (query, row) with a cosine of at least ``threshold``, by searches with growing beams.
+def audited_beam(graph: SmallWorld, exact: np.ndarray, threshold: float) -> int:
+    """The first beam with which the graph finds planted links, so that links that are rare are not missed unnoticed.
 
-    ``exact`` and ``queries`` are unit vectors in double precision, in which every link is verified.
-    """
-    audited = np.linspace(0, len(queries) - 1, min(AUDIT_QUERIES, len(queries))).astype(int)
-    beam = _audited_beam(graph, exact, queries[audited], known[audited], threshold)
-    return _widening_search(graph, exact, queries, known, threshold, beam)
-
-
-def _audited_beam(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, known: np.ndarray, threshold: float) -> int:
-    """The first beam that finds enough of the queries' links and of their nearest neighbours, whatever their cosine.
-
-    A vector's own row is known beforehand and does not count.
+    A sample of members is turned in random directions, nearly as far as a link
+    allows. Each changed copy must lead back to its member, from the top of the
+    graph. ``exact`` are the members as unit vectors in double precision.
     """
+    members = np.linspace(0, len(exact) - 1, min(AUDIT_QUERIES, len(exact))).astype(int)
+    aside = np.random.default_rng(0).normal(size=(len(members), exact.shape[1]))
+    aside -= np.einsum("ij,ij->i", aside, exact[members])[:, None] * exact[members]
+    cosine = threshold + (1 - threshold) / 20
+    planted = cosine * exact[members] + np.sqrt(1 - cosine**2) * aside / np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     beam = START_BEAM
-    if 8 * beam >= len(exact):
-        return beam
-    cosines = np.where(np.arange(len(exact)) == known[:, None], -np.inf, queries @ exact.T)
-    linked = np.count_nonzero(cosines >= threshold)
-    # Searches compute in single precision.
-    nearest = np.partition(cosines, -AUDIT_NEIGHBOURS, axis=1)[:, -AUDIT_NEIGHBOURS, None] - 1e-6
-    while 8 * beam < len(exact):
-        rows, near = graph.search(queries.astype(np.float32), beam, known)
-        found = np.count_nonzero((near >= nearest) & (rows != known[:, None]), axis=1)
-        if np.minimum(found, AUDIT_NEIGHBOURS).sum() >= AUDIT_RECALL * AUDIT_NEIGHBOURS * len(queries):
-            query, row = _widening_search(graph, exact, queries, known, threshold, beam)
-            if np.count_nonzero(row != known[query]) >= AUDIT_RECALL * linked:
-                break
+    while beam < len(exact):
+        query, row = find_links(graph, exact, planted, np.full(len(members), -1), threshold, beam)
+        if np.count_nonzero(row == members[query]) == len(members):
+            break
         beam *= 2
     return beam
 
 
-def _widening_search(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, known: np.ndarray, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Search with one beam, then again with wider ones for queries whose beam holds nothing but links.
+def find_links(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, known: np.ndarray, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links (query, row) with a cosine of at least ``threshold``.
 
-    A beam that would hold an eighth of the graph is replaced by the whole graph, which is then cheaper to read.
+    Queries whose beam ends up holding nothing but links are searched again with
+    wider ones. For these few, the whole graph is read once that is cheaper than
+    a beam of an eighth of it. ``exact`` and ``queries`` are unit vectors in
+    double precision, in which every link is verified.
     """
-    links, todo = [(np.zeros(0, int), np.zeros(0, int))], np.arange(len(queries))
+    links, todo, first = [(np.zeros(0, int), np.zeros(0, int))], np.arange(len(queries)), beam
     while todo.size:
         wider = [np.zeros(0, int)]
         for at in range(0, len(todo), BLOCK):
             part = todo[at:at + BLOCK]
-            if 8 * beam >= len(exact):
+            if beam > first and 8 * beam >= len(exact):
                 query, row = np.nonzero(queries[part] @ exact.T >= threshold)
             else:
                 rows, near = graph.search(queries[part].astype(np.float32), beam, known[part])
@@ -265,13 +254,14 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, shard
 
     def build(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
         members = members.sort_values("node").sample(frac=1, random_state=0)
-        graph = SmallWorld(_unit(matrix(members["embedding"])).astype(np.float32))
-        return pd.DataFrame({"label": [key[0]], "shard": [key[1]], "graph": [graph.to_bytes()], "nodes": [members["node"].to_numpy()],
+        exact = _unit(matrix(members["embedding"]))
+        graph = SmallWorld(exact.astype(np.float32))
+        return pd.DataFrame({"label": [key[0]], "shard": [key[1]], "graph": [graph.to_bytes()], "beam": [audited_beam(graph, exact, threshold)], "nodes": [members["node"].to_numpy()],
                              "copies": [members["copies"].to_numpy()], "vectors": [matrix(members["embedding"]).tobytes()]})
 
     label = f"label {rows.schema['label'].dataType.simpleString()}"
     graphs = stored(nodes.groupBy("label", "shard").applyInPandas(
-        build, f"{label}, shard int, graph binary, nodes array<bigint>, copies array<bigint>, vectors binary"), "vector-graphs")
+        build, f"{label}, shard int, graph binary, beam int, nodes array<bigint>, copies array<bigint>, vectors binary"), "vector-graphs")
     # One block of queries is as large as a shard at most, and meets each graph of its label in a task of its own.
     blocks = nodes.select("label", every_shard.alias("shard"), F.col("shard").alias("block"), "node", "embedding")
     targets = graphs.join(nodes.select("label", "shards").distinct(), "label").select("*", every_shard.alias("block")).drop("shards")
@@ -286,7 +276,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, shard
         sorted_members = np.argsort(members)
         place = sorted_members[np.minimum(np.searchsorted(members, asking, sorter=sorted_members), len(members) - 1)]
         known = np.where(members[place] == asking, place, -1)
-        a, b = find_links(graph, exact, _unit(matrix(block["embedding"])), known, threshold)
+        a, b = find_links(graph, exact, _unit(matrix(block["embedding"])), known, threshold, int(data["beam"]))
         other = asking[a] != members[b]
         a, b = a[other], b[other]
         ids, where = np.unique(np.concatenate([asking, members]), return_inverse=True)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shelfwise.llm.neighbours import PermutationIndex, nearest_neighbours
-from shelfwise.llm.vector_duplicates import SmallWorld, find_links, near_duplicate_vectors
+from shelfwise.llm.vector_duplicates import START_BEAM, SmallWorld, audited_beam, find_links, near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
 
@@ -79,7 +79,9 @@ def test_rare_links_are_found_in_a_poorly_linked_graph():
     queries = draw.normal(size=(1000, 32))
     queries[4::50] = unit[:1000:50] + draw.normal(size=(20, 32)) * 0.02
     queries /= np.linalg.norm(queries, axis=1, keepdims=True)
-    query, row = find_links(graph, unit, queries, np.full(1000, -1), 0.93)
+    beam = audited_beam(graph, unit, 0.93)
+    assert beam > START_BEAM
+    query, row = find_links(graph, unit, queries, np.full(1000, -1), 0.93, beam)
     assert sorted(zip(query.tolist(), row.tolist())) == [(4 + i, i) for i in range(0, 1000, 50)]
 
 
