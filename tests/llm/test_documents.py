@@ -87,6 +87,16 @@ def test_near_duplicates_match_brute_force(docs, words, percent):
     assert sum(i != p for i, p in part.items()) >= 40
 
 
+def test_rows_with_repeated_or_missing_ids_link_by_their_own_texts(spark):
+    draw = random.Random(8)
+    # Made up for the test: two texts under one id, each with a near copy, and two near copies without an id.
+    first, second, third = ([str(draw.random()) for _ in range(80)] for _ in range(3))
+    near = [" ".join([*words[:-1], "x"]) for words in (first, second, third)]
+    rows = [(5, " ".join(first)), (5, " ".join(second)), (8, near[0]), (9, near[1]), (None, " ".join(third)), (None, near[2]), (12, near[2] + " y")]
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([(5, 5), (5, 5), (8, 5), (9, 5), (None, 12), (None, 12), (12, 12)], key=repr)
+
+
 @pytest.mark.parametrize("words", [1, 4])
 def test_shingle_hashes_tell_word_runs_apart(words):
     draw = random.Random(1)
@@ -157,10 +167,18 @@ def test_token_counts_across_blocks(spark, scratch_dir):
     lengths = [draw.choice([0, 1, 5, 70]) for _ in range(60)] + [13]
     ids = [t for n in lengths for t in [1] * n + [end]][:-1]
     os.makedirs(f"{scratch_dir}/tokens")
-    np.array(ids, "<u4").tofile(f"{scratch_dir}/tokens/one.bin")
-    blocks = token_files.read_token_files(spark, f"{scratch_dir}/tokens", block_tokens=16)
-    rows = sorted((r["document"], r["n_tokens"], r["closed"]) for r in token_files.count_document_tokens(blocks, end).collect())
-    assert rows == [(i, n, i < 60) for i, n in enumerate(lengths)]
+    for width in (2, 4):
+        np.array(ids, f"<u{width}").tofile(f"{scratch_dir}/tokens/one.bin")
+        blocks = token_files.read_token_files(spark, f"{scratch_dir}/tokens", block_tokens=16, token_bytes=width)
+        counted = token_files.count_document_tokens(blocks, end, width, stretch=3).collect()
+        assert sorted((r["document"], r["n_tokens"], r["closed"]) for r in counted) == [(i, n, i < 60) for i, n in enumerate(lengths)]
+    assert token_files.count_document_tokens(blocks.where("block < 0"), end, width).count() == 0
+
+
+def test_written_token_files_hold_every_document(spark, docs):
+    encoded = bpe.encode_texts(docs.select("text"), bpe.vocabulary_path())
+    counted = token_files.count_document_tokens(token_files.read_token_files(spark, token_files.write_token_files(encoded)))
+    assert sorted(r["n_tokens"] for r in counted.collect()) == sorted(r["n_tokens"] for r in encoded.collect())
 
 
 def test_token_files_may_exceed_two_gigabytes(spark, scratch_dir):
@@ -168,7 +186,7 @@ def test_token_files_may_exceed_two_gigabytes(spark, scratch_dir):
     with open(f"{scratch_dir}/large file.bin", "wb") as out:
         out.truncate((1 << 31) + 4)
     blocks = token_files.read_token_files(spark, scratch_dir, block_tokens=1 << 20)
-    assert blocks.selectExpr("count(*)", "sum(length(tokens))").first()[:] == (513, (1 << 31) + 4)
+    assert blocks.selectExpr("count(*)", "sum(length(tokens))").first()[:] == (1025, (1 << 31) + 4)
 
 
 def test_preferences_share_the_prompt(spark):
