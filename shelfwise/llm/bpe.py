@@ -13,14 +13,15 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import replace_column
+from shelfwise.llm.common import computed_column, replace_column
 from shelfwise.session import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,7 +30,8 @@ NO_PAIR = np.int32(2**31 - 1)
 # Longer pieces are merged one at a time with a heap, since a row's rounds grow with its length.
 MAX_ROW_BYTES = 256
 MAX_MATRIX_CELLS = 4_000_000
-MAX_REMEMBERED_PIECES = 500_000
+# Remembered pieces are forgotten together beyond about this much memory.
+MAX_REMEMBERED_BYTES = 64_000_000
 
 
 def read_vocabulary(path: str) -> list[bytes]:
@@ -147,15 +149,18 @@ class Encoder:
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int64)
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.known: dict[str, bytes] = {}
+        self.remembered = 0
 
     def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) > MAX_REMEMBERED_PIECES:
+        if self.remembered > MAX_REMEMBERED_BYTES:
             self.known.clear()
+            self.remembered = 0
         by_length: dict[int, list[tuple[str, bytes]]] = {}
         for piece in pieces:
             if piece in self.known:
                 continue
             raw = piece.encode("utf-8", "surrogatepass")
+            self.remembered += 200 + 4 * len(raw)
             if raw in self.ids:
                 self.known[piece] = self.ids[raw].to_bytes(4, "little")
             elif len(raw) > MAX_ROW_BYTES:
@@ -204,17 +209,23 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, text: str = "text") -> D
 
 def decode_tokens(encoded: DataFrame, vocabulary_path: str, tokens: str = "tokens") -> DataFrame:
     """Replace the column ``tokens`` by ``decoded``, the bytes that its ids stand for (null: none)."""
-    shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
+    decode = _decoder(encoded.sparkSession, vocabulary_path)
+    return replace_column(encoded, tokens, "decoded binary", lambda: lambda ids: {"decoded": decode(ids)})
 
-    def decoder():
-        vocabulary = shared.value
 
-        def apply(ids: list) -> dict[str, pa.Array]:
-            return {"decoded": pa.array([b"".join(map(vocabulary.__getitem__, np.frombuffer(i or b"", "<u4").tolist())) for i in ids], pa.binary())}
+def decoded_text(spark: SparkSession, tokens: Column, vocabulary_path: str) -> Column:
+    """The bytes that the ids in ``tokens`` stand for, beside the other columns."""
+    decode = _decoder(spark, vocabulary_path)
+    return computed_column(tokens, "binary", lambda: decode)
 
-        return apply
 
-    return replace_column(encoded, tokens, "decoded binary", decoder)
+def _decoder(spark: SparkSession, vocabulary_path: str) -> Callable[[list], pa.Array]:
+    shared = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path))
+
+    def decode(ids: list) -> pa.Array:
+        return pa.array([b"".join(map(shared.value.__getitem__, np.frombuffer(i or b"", "<u4").tolist())) for i in ids], pa.binary())
+
+    return decode
 
 
 def vocabulary_path(folder: str | None = None) -> str:

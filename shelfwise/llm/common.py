@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,3 +81,20 @@ def replace_column(df: DataFrame, source: str, added: str, function) -> DataFram
                 yield pa.RecordBatch.from_arrays([*same, *new.values()], names=[*kept, *new])
 
     return df.mapInArrow(run, schema)
+
+
+def computed_column(values: Column, kind: str, function) -> Column:
+    """A column of type ``kind`` that ``function()(values)`` computes in Arrow batches.
+
+    Only ``values`` travel to Python; the other columns of a row wait in the JVM,
+    so a filter on the result costs no second copy of a text.
+    """
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        apply = function()
+        for batch in batches:
+            parts = [apply(part) for _, part in chunks(batch)]
+            yield pa.concat_arrays(parts)
+
+    # Marked as not deterministic, since a filter on the column would else be pushed below it and compute it again.
+    return F.arrow_udf(run, kind).asNondeterministic()(values)

@@ -8,7 +8,7 @@ temperature fitted on sample rows kept out of training calibrates the scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import replace_column
+from shelfwise.llm.common import computed_column, replace_column
 from shelfwise.session import read_table
 
 UNDETERMINED = "und"
@@ -172,18 +172,25 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text is read. Select the columns to keep beforehand; their names
     must differ from the new ones.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    judge = _judge(docs.sparkSession, model)
+    return replace_column(docs, "text", "lang_pred string, score double", lambda: lambda texts: dict(zip(("lang_pred", "score"), judge(texts))))
 
-    def predictor():
-        predict = shared.value.predict
 
-        def apply(texts: list) -> dict[str, pa.Array]:
-            found = [predict(t) for t in texts]
-            return {"lang_pred": pa.array([f[0] for f in found], pa.string()), "score": pa.array([f[1] for f in found], pa.float64())}
+def recognised_language(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
+    """The predicted language of ``text`` and its score, as a struct of lang_pred and score."""
+    judge = _judge(spark, model)
+    return computed_column(text, "lang_pred string, score double",
+                           lambda: lambda texts: pa.StructArray.from_arrays(judge(texts), names=["lang_pred", "score"]))
 
-        return apply
 
-    return replace_column(docs, "text", "lang_pred string, score double", predictor)
+def _judge(spark: SparkSession, model: LanguageModel) -> Callable[[list], list[pa.Array]]:
+    shared = spark.sparkContext.broadcast(model)
+
+    def judge(texts: list) -> list[pa.Array]:
+        found = [shared.value.predict(text) for text in texts]
+        return [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+
+    return judge
 
 
 def held_out(doc_id: Column) -> Column:

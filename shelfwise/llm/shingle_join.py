@@ -159,14 +159,14 @@ class PartEnum:
         return hashed.ravel().view(np.int64)
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list]]:
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], list]]:
     for batch in batches:
         for start, texts in chunks(batch.column("text")):
-            yield batch.column("doc_id").slice(start, len(texts)), texts
+            yield [batch.column(c).slice(start, len(texts)) for c in ("doc_id", "text_hash")], texts
 
 
 def _measure(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, and the key, sketch and signatures of each document's set.
+    """doc_id, text_hash, n_shingles, and the key, sketch and signatures of each document's set.
 
     An empty set has none of the three. Signatures are given once for equal sets of one task.
     """
@@ -181,12 +181,12 @@ def _measure(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 signed.append(None if key is None or key in seen else scheme.signatures(elements))
                 seen.add(key)
             yield pa.RecordBatch.from_arrays([
-                ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
+                *ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
                 pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64())), pa.array(signed, pa.list_(pa.int64())),
-            ], names=["doc_id", "n_shingles", "set_key", "sketch", "signatures"])
+            ], names=["doc_id", "text_hash", "n_shingles", "set_key", "sketch", "signatures"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        measure, "doc_id long, n_shingles long, set_key long, sketch array<bigint>, signatures array<bigint>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        measure, "doc_id long, text_hash long, n_shingles long, set_key long, sketch array<bigint>, signatures array<bigint>")
 
 
 def _shared_signatures(measured: DataFrame) -> DataFrame:
@@ -223,7 +223,7 @@ def _may_link(percent: int) -> Column:
 def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int, words: int) -> DataFrame:
     """Of pairs of nodes (a, b, a_size, b_size), those whose whole sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(nodes, "set_key").select(
-        F.col("doc_id").alias("wanted_id"), "set_key")
+        F.col("row.doc_id").alias("wanted_id"), F.col("row.text_hash").alias("wanted_hash"), "set_key")
 
     def shingles(batches):
         for batch in batches:
@@ -233,7 +233,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int,
                 yield pa.RecordBatch.from_arrays([batch.column("set_key").slice(start, len(texts)), pa.ListArray.from_arrays(
                     pa.array(offsets), pa.array(np.concatenate(sets)))], names=["set_key", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(small(stored(wanted, "shingle-nodes")), F.col("doc_id") == F.col("wanted_id"))
+    # A repeated or missing doc_id does not name one text, so the text's hash must agree as well.
+    same_text = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_hash"))
+    texts = docs.select("doc_id", "text").join(small(stored(wanted, "shingle-nodes")), same_text)
     sets = stored(texts.select("set_key", "text").mapInArrow(shingles, "set_key long, shingles array<bigint>").dropDuplicates(["set_key"]), "shingle-sets")
     common = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
@@ -277,12 +279,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Two documents link when the Jaccard similarity of their sets of ``words``-word
     shingles is at least ``percent`` per cent. ``component_id`` is the smallest
     doc_id reachable by links, the document itself included. Documents without
-    words link with nothing. Rows that repeat a doc_id are compared by their own
-    texts and keep their own result rows. An empty table gives no rows.
+    words link with nothing. Rows that repeat a doc_id, or have none, are compared
+    by their own texts and keep their own result rows; a group without any doc_id
+    has no component_id. An empty table gives no rows.
     """
     measured = stored(_measure(docs, words, percent), "shingle-counts")
     nodes = stored(measured.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "shingle-nodes")
+        F.min(F.struct("doc_id", "text_hash")).alias("row"), F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "shingle-nodes")
     shared = stored(_shared_signatures(measured), "shingle-signatures")
     part_of = None
     for candidates in (_with_lead, _with_another, _with_all):
