@@ -28,9 +28,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language.predict_languages(docs.select(F.struct(*docs.columns).alias("doc"), "text"), model)
-    kept = judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return kept.select(*[F.coalesce("doc.lang", "lang_pred").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
+    judged = docs.select(F.struct(*docs.columns).alias("doc"), language.recognised_language(spark, F.col("text"), model).alias("found"))
+    kept = judged.where((F.col("found.lang_pred") != language.UNDETERMINED) & (F.col("found.score") >= MIN_LANGUAGE_SCORE))
+    return kept.select(*[F.coalesce("doc.lang", "found.lang_pred").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,8 +54,8 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     path = bpe.vocabulary_path()
     digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256).alias("text_sha256")
     encoded = bpe.encode_texts(docs.select("doc_id", "source", digest, "text"), path)
-    decoded = bpe.decode_tokens(encoded.withColumn("kept", F.col("tokens")), path)
-    return decoded.select("doc_id", "source", "n_tokens", F.col("kept").alias("tokens"), (F.sha2("decoded", 256) == F.col("text_sha256")).alias("intact"))
+    intact = F.sha2(bpe.decoded_text(spark, F.col("tokens"), path), 256) == F.col("text_sha256")
+    return encoded.select("doc_id", "source", "n_tokens", "tokens", intact.alias("intact"))
 
 
 STAGES = [
