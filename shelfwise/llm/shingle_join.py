@@ -21,7 +21,8 @@ verified on the whole sets.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ from shelfwise.session import read_table
 BAND_RATIO = 1.5
 # Words of more bytes than this are hashed one by one.
 LONG_WORD = 256
+# Fine sketches have at most two to this power cells, unless a set is larger.
+FINE_CELLS = 15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Masks that keep the first 0 to 8 bytes of a little-endian block.
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -109,9 +112,13 @@ def set_key(elements: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(elements.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def parity_sketch(elements: np.ndarray) -> np.ndarray:
-    """Whether the number of elements in each of 2^k >= n cells is odd, as 64-bit words."""
-    cells = 1 << max(6, int(len(elements) - 1).bit_length())
+def parity_sketch(elements: np.ndarray, fine: bool = False) -> np.ndarray:
+    """Whether the number of elements in each of 2^k >= n cells is odd, as 64-bit words.
+
+    A fine sketch has four times the cells, up to ``FINE_CELLS`` where n allows.
+    """
+    bits = max(6, int(len(elements) - 1).bit_length())
+    cells = 1 << (max(bits, min(bits + 2, FINE_CELLS)) if fine else bits)
     odd = np.bincount(elements & np.uint64(cells - 1), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
 
@@ -165,40 +172,48 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array],
             yield [batch.column(c).slice(start, len(texts)) for c in ("doc_id", "text_hash")], texts
 
 
-def _measure(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, text_hash, n_shingles, and the key, sketch and signatures of each document's set.
-
-    An empty set has none of the three. Signatures are given once for equal sets of one task.
-    """
+def _measure(docs: DataFrame, words: int) -> DataFrame:
+    """doc_id, text_hash, n_shingles, and the key and sketch of each document's set; an empty set has neither."""
 
     def measure(batches):
-        scheme, seen = PartEnum(percent), set()
         for ids, texts in _texts(batches):
             sets = shingle_sets(texts, words)
-            keys = [set_key(s) if len(s) else None for s in sets]
-            signed = []
-            for elements, key in zip(sets, keys):
-                signed.append(None if key is None or key in seen else scheme.signatures(elements))
-                seen.add(key)
             yield pa.RecordBatch.from_arrays([
-                *ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
-                pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64())), pa.array(signed, pa.list_(pa.int64())),
-            ], names=["doc_id", "text_hash", "n_shingles", "set_key", "sketch", "signatures"])
+                *ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
+                pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+            ], names=["doc_id", "text_hash", "n_shingles", "set_key", "sketch"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        measure, "doc_id long, text_hash long, n_shingles long, set_key long, sketch array<bigint>, signatures array<bigint>")
+        measure, "doc_id long, text_hash long, n_shingles long, set_key long, sketch array<bigint>")
+
+
+def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """signature and node (the set's key) for every signature of every document's set, once for equal sets of one task."""
+
+    def sign(batches):
+        scheme, seen = PartEnum(percent), set()
+        for batch in batches:
+            for _, texts in chunks(batch.column("text")):
+                nodes, signatures = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                for elements in shingle_sets(texts, words):
+                    if len(elements) and (key := set_key(elements)) not in seen:
+                        seen.add(key)
+                        signatures.append(scheme.signatures(elements))
+                        nodes.append(np.full(len(signatures[-1]), key))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signatures)), pa.array(np.concatenate(nodes))], names=["signature", "node"])
+
+    return docs.select("text").mapInArrow(sign, "signature long, node long")
 
 
-def _shared_signatures(measured: DataFrame) -> DataFrame:
+def _shared_signatures(signed: DataFrame) -> DataFrame:
     """Signature, its smallest node (``lead``) and another node, for signatures of two or more nodes.
 
-    Nearly all signatures belong to one node. They are dealt out once and
-    dropped by a hash aggregate; the few that are left form the hash table of
-    the join, so the many are never sorted.
+    Nearly all signatures belong to one node. They are dealt out once, straight
+    from the texts, and dropped by a hash aggregate; the few that are left form
+    the hash table of the join, so the many are neither stored nor sorted.
     """
-    posted = measured.select(F.explode("signatures").alias("signature"), F.col("set_key").alias("node"))
     # Filters that the join would add to one side only: with them on both, both read the same shuffle.
-    posted = posted.where("signature IS NOT NULL AND node IS NOT NULL").repartition("signature")
+    posted = signed.where("signature IS NOT NULL AND node IS NOT NULL").repartition("signature")
     leads = posted.groupBy("signature").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead <> last")
     return posted.join(leads.drop("last").hint("shuffle_hash"), "signature").where("node <> lead").distinct()
 
@@ -220,23 +235,28 @@ def _may_link(percent: int) -> Column:
         _parity_distance(F.col("a_sketch"), F.col("b_sketch")) <= most)
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int, words: int) -> DataFrame:
-    """Of pairs of nodes (a, b, a_size, b_size), those whose whole sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(nodes, "set_key").select(
-        F.col("row.doc_id").alias("wanted_id"), F.col("row.text_hash").alias("wanted_hash"), "set_key")
+def _per_set(keys: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, column: str, function: Callable[[list[np.ndarray]], list[np.ndarray]]) -> DataFrame:
+    """set_key and ``column``, an array of 64-bit integers that ``function`` makes of each wanted set, from one text per set."""
+    wanted = keys.join(nodes, "set_key").select(F.col("row.doc_id").alias("wanted_id"), F.col("row.text_hash").alias("wanted_hash"), "set_key")
 
-    def shingles(batches):
+    def run(batches):
         for batch in batches:
             for start, texts in chunks(batch.column("text")):
-                sets = [elements.view(np.int64) for elements in shingle_sets(texts, words)]
-                offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+                made = function(shingle_sets(texts, words))
+                offsets = np.concatenate([[0], np.cumsum([len(m) for m in made])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column("set_key").slice(start, len(texts)), pa.ListArray.from_arrays(
-                    pa.array(offsets), pa.array(np.concatenate(sets)))], names=["set_key", "shingles"])
+                    pa.array(offsets), pa.array(np.concatenate(made).view(np.int64)))], names=["set_key", column])
 
     # A repeated or missing doc_id does not name one text, so the text's hash must agree as well.
     same_text = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_hash"))
     texts = docs.select("doc_id", "text").join(small(stored(wanted, "shingle-nodes")), same_text)
-    sets = stored(texts.select("set_key", "text").mapInArrow(shingles, "set_key long, shingles array<bigint>").dropDuplicates(["set_key"]), "shingle-sets")
+    return stored(texts.select("set_key", "text").mapInArrow(run, f"set_key long, {column} array<bigint>").dropDuplicates(["set_key"]), "shingle-sets")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int, words: int) -> DataFrame:
+    """Of pairs of nodes (a, b, a_size, b_size), those whose whole sets are similar enough."""
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    sets = _per_set(keys, docs, nodes, words, "shingles", lambda sets: sets)
     common = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
             .where(common * 100 >= (F.col("a_size") + F.col("b_size") - common) * percent).select("a", "b"))
@@ -263,13 +283,18 @@ def _with_another(shared: DataFrame, about: DataFrame, condition: Column) -> Dat
     return _compared(pairs.select(F.least("node", "drawn").alias("a"), F.greatest("node", "drawn").alias("b")), about, condition)
 
 
-def _with_all(shared: DataFrame, about: DataFrame, condition: Column) -> DataFrame:
-    """All pairs of one signature that are not connected yet and may link."""
-    posted = shared.join(about, shared["node"] == about["set_key"]).select("signature", "set_key", "size", "sketch", "part")
+def _with_all(shared: DataFrame, about: DataFrame, condition: Column, sharpen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All pairs of one signature that are not connected yet and may link.
+
+    ``sharpen`` gives fine sketches of chosen nodes. Near misses that a coarse
+    sketch lets pass would come up once for every signature they share.
+    """
+    posted = shared.join(about, shared["node"] == about["set_key"]).select("signature", "set_key", "size", "part")
     mixed = posted.groupBy("signature").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most")
     # The smallest node was compared with every other one already; of the rest, the lower node of a pair looks for the higher.
-    open_ = posted.join(mixed.select("signature"), "signature")
-    a, b = (open_.toDF(f"{side}_signature", side, f"{side}_size", f"{side}_sketch", f"{side}_part") for side in "ab")
+    open_ = stored(posted.join(mixed.select("signature"), "signature"), "shingle-open")
+    finer = open_.join(sharpen(open_.select("set_key").distinct()), "set_key").select("signature", "set_key", "size", "sketch", "part")
+    a, b = (finer.toDF(f"{side}_signature", side, f"{side}_size", f"{side}_sketch", f"{side}_part") for side in "ab")
     return a.join(b, (F.col("a_signature") == F.col("b_signature")) & (F.col("a") < F.col("b")) & condition).select("a", "b", "a_size", "b_size").distinct()
 
 
@@ -283,12 +308,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     by their own texts and keep their own result rows; a group without any doc_id
     has no component_id. An empty table gives no rows.
     """
-    measured = stored(_measure(docs, words, percent), "shingle-counts")
+    measured = stored(_measure(docs, words), "shingle-counts")
     nodes = stored(measured.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("row"), F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "shingle-nodes")
-    shared = stored(_shared_signatures(measured), "shingle-signatures")
+    shared = stored(_shared_signatures(_signed(docs, words, percent)), "shingle-signatures")
+
+    def sharpen(keys: DataFrame) -> DataFrame:
+        return _per_set(keys, docs, nodes, words, "sketch", lambda sets: [parity_sketch(elements, fine=True) for elements in sets])
+
     part_of = None
-    for candidates in (_with_lead, _with_another, _with_all):
+    for candidates in (_with_lead, _with_another, partial(_with_all, sharpen=sharpen)):
         parts = nodes.withColumn("part", F.col("set_key")) if part_of is None else nodes.join(
             part_of.toDF("set_key", "part"), "set_key", "left").withColumn("part", F.coalesce("part", "set_key"))
         about = parts.select("set_key", F.col("n_shingles").alias("size"), "sketch", "part")
