@@ -61,12 +61,11 @@ def score_share(rows: DataFrame, by: Sequence[str] = (), score_col: str = "score
     it only on a bounded result such as a top-k).
     """
     w = Window.partitionBy(*by) if by else Window.partitionBy()
-    # Summed as decimals: doubles such as 0.1 + 0.2 - 0.3 would miss a total of zero.
-    total = F.sum(F.col(score_col).cast("decimal(20,1)")).over(w).cast("double")
-    share = F.try_divide(F.lit(100.0) * F.col(score_col), total)
-    return rows.withColumn(
-        "share_pct", F.when(total == 0, F.lit(None).cast("double")).otherwise(F.round(share, 1))
-    )
+    # Whole tenths, so that sums are exact and the quotient is rounded only once.
+    tenths = (F.col(score_col).cast("decimal(20,1)") * 10).cast("decimal(20,0)")
+    shared = rows.withColumn("_tenths", tenths).withColumn("_total", F.sum("_tenths").over(w))
+    share = F.expr("sign(_tenths) * sign(_total) * ((abs(_tenths) * 2000 + abs(_total)) div (2 * abs(_total))) / 10").cast("double")
+    return shared.withColumn("share_pct", F.when(F.col("_total") != 0, share)).drop("_tenths", "_total")
 
 
 def format_results(rows: DataFrame, prediction_col: str = "prediction") -> DataFrame:

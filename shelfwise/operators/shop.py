@@ -31,7 +31,8 @@ def customer_segmentation(ratings: DataFrame, catalog: DataFrame, product_name:
     avg_n = per_user.agg(F.avg("n_ratings")).scalar()
     avg_mean = per_user.agg(F.avg("mean_rating")).scalar()
     busy = F.col("n_ratings") >= avg_n
-    fond = F.col("mean_rating") >= avg_mean
+    # The average of equal doubles can exceed them in the last digits.
+    fond = F.round("mean_rating", 9) >= F.round(avg_mean, 9)
     segment = (
         F.when(busy & fond, F.lit("loyal"))
         .when(~busy & fond, F.lit("enthusiast"))

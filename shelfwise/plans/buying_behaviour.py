@@ -180,14 +180,14 @@ top AS (
   FROM scored ORDER BY prediction DESC, user_id, product_id LIMIT 5
 ),
 shown AS (
-  SELECT t.*, c.product_name, round(CAST(t.prediction AS DECIMAL(38, 18)), 1)::DOUBLE AS score
+  SELECT t.*, c.product_name, round(CAST(t.prediction AS DECIMAL(38, 18)), 1)::DOUBLE AS score,
+         CAST(round(CAST(t.prediction AS DECIMAL(38, 18)), 1) * 10 AS BIGINT) AS tenths
   FROM top t JOIN catalog c ON t.product_id = c.product_id
 )
 SELECT CAST(rank AS INTEGER) AS rank, user_id, product_id, product_name, prediction,
        printf('%.1f', score) AS score_text,
-       CASE WHEN sum(score) OVER () = 0 THEN NULL
-            ELSE round(CAST(100 * score / sum(score) OVER () AS DECIMAL(38, 18)), 1)::DOUBLE END
-         AS share_pct,
+       CASE WHEN sum(tenths) OVER () <> 0 THEN sign(tenths) * sign(sum(tenths) OVER ())
+            * ((abs(tenths) * 2000 + abs(sum(tenths) OVER ())) // (2 * abs(sum(tenths) OVER ()))) / 10.0 END::DOUBLE AS share_pct,
        (SELECT product_name FROM catalog WHERE product_id = {SEED_PRODUCT_ID}) AS seed_product_name
 FROM shown ORDER BY rank
 """

@@ -306,12 +306,11 @@ RANKED_LISTING_SQL = f"""WITH recs AS ({_RANKED})
 SELECT request_id, rank, lpad(CAST(rank AS VARCHAR), 2, ' ') || ': ' || coalesce(product_name, '') AS line
 FROM recs"""
 
-SCORE_SHARE_SQL = f"""WITH recs AS ({_RANKED})
+SCORE_SHARE_SQL = f"""WITH recs AS (SELECT *, CAST(round(score * 10) AS BIGINT) AS tenths FROM ({_RANKED}))
 SELECT request_id, rank, score,
-       CASE WHEN sum(score) OVER (PARTITION BY request_id) = 0 THEN NULL
-            ELSE round(CAST(100 * score / sum(score) OVER (PARTITION BY request_id) AS DECIMAL(38, 18)), 1)::DOUBLE
-       END AS share_pct
-FROM recs"""
+       CASE WHEN sum(tenths) OVER w <> 0 THEN sign(tenths) * sign(sum(tenths) OVER w)
+            * ((abs(tenths) * 2000 + abs(sum(tenths) OVER w)) // (2 * abs(sum(tenths) OVER w))) / 10.0 END::DOUBLE AS share_pct
+FROM recs WINDOW w AS (PARTITION BY request_id)"""
 
 RESULTS_FROM_JSON_ARRAY_SQL = f"""WITH recs AS ({_RANKED})
 SELECT request_id, CAST(rank - 1 AS INTEGER) AS pos, product_name, printf('%.1f', score) AS score_text,

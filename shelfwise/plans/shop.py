@@ -40,11 +40,11 @@ liking AS (SELECT user_id, avg(rating) AS mean_rating FROM obs WHERE product_id
            GROUP BY user_id),
 per AS (SELECT l.user_id, (SELECT count(*) FROM obs o WHERE o.user_id = l.user_id)::BIGINT AS n_ratings, l.mean_rating
         FROM liking l),
-a AS (SELECT avg(n_ratings) AS avg_n, avg(mean_rating) AS avg_mean FROM per)
+a AS (SELECT avg(n_ratings) AS avg_n, round(avg(mean_rating), 9) AS avg_mean FROM per)
 SELECT user_id, n_ratings, mean_rating,
-       CASE WHEN n_ratings >= avg_n AND mean_rating >= avg_mean THEN 'loyal'
-            WHEN n_ratings < avg_n AND mean_rating >= avg_mean THEN 'enthusiast'
-            WHEN n_ratings >= avg_n AND mean_rating < avg_mean THEN 'critic'
+       CASE WHEN n_ratings >= avg_n AND round(mean_rating, 9) >= avg_mean THEN 'loyal'
+            WHEN n_ratings < avg_n AND round(mean_rating, 9) >= avg_mean THEN 'enthusiast'
+            WHEN n_ratings >= avg_n AND round(mean_rating, 9) < avg_mean THEN 'critic'
             ELSE 'casual' END AS segment
 FROM per, a"""
 

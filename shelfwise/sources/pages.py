@@ -74,6 +74,7 @@ class _PageScan(HTMLParser):
             if attrs_d.get("src") is not None:
                 self.image_src = attrs_d["src"]
         if tag in VOID_ELEMENTS:
+            self._note_empty(el_id)
             return
         self.stack.append(tag)
         depth = len(self.stack)
@@ -87,11 +88,17 @@ class _PageScan(HTMLParser):
             self.desc_start = self._offset()
             self.desc_depth = depth
 
+    def _note_empty(self, el_id):
+        """An element without content can be the first with an id, too."""
+        self.title_found = self.title_found or el_id == TITLE_ID
+        self.image_found = self.image_found or el_id == IMAGE_BLOCK_ID
+        if el_id == DESCRIPTION_ID and self.desc_start is None:
+            self.desc_start = self._offset()
+            self.desc_end = self.desc_start + len(self.get_starttag_text())
+
     def handle_startendtag(self, tag, attrs):
-        # <tag/>: an element opened and closed at once.
+        # Browsers ignore the slash of <tag/>.
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_ELEMENTS:
-            self._close_to(len(self.stack) - 1, tag)
 
     def handle_endtag(self, tag):
         if tag == "script" and self.in_script:

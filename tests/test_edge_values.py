@@ -8,7 +8,7 @@ import pytest
 from shelfwise.operators.catalog import attach_product_names
 from shelfwise.operators.prepare import encode_keys, unseen_candidates
 from shelfwise.operators.ranking import score_share
-from shelfwise.operators.shop import profitability
+from shelfwise.operators.shop import customer_segmentation, profitability
 from shelfwise.sources.pages import extract_page
 from shelfwise.sources.reviews import reviews_to_ratings
 from shelfwise.sources.uploads import read_rating_files
@@ -72,3 +72,22 @@ def test_odd_markup_keeps_the_title():
     marked = f'<p><![foo[ bar ]]></p><span id="productTitle">A</span>{image}'
     repeated = f'<span id="productTitle" id="other">A</span>{image}'
     assert [extract_page(200, html)[0] for html in (marked, repeated)] == ["A", "A"]
+
+
+def test_shares_round_the_exact_quotient_once(spark):
+    rows = spark.createDataFrame([(1, 4.6), (1, 11.4), (2, -1.0), (2, 4.0)], "list_id int, score double")
+    shares = sorted((r["list_id"], r["share_pct"]) for r in score_share(rows, ["list_id"]).collect())
+    assert shares == [(1, 28.8), (1, 71.3), (2, -33.3), (2, 133.3)]
+
+
+def test_equal_shoppers_are_all_loyal(spark):
+    rows = [(user, 1, score) for user in (1, 2, 3) for score in (3.5, 4.0, 3.5, 4.0, 3.5)]
+    ratings = spark.createDataFrame(rows, "user_id long, product_id long, rating double")
+    catalog = spark.createDataFrame([(1, "lamp")], "product_id long, product_name string")
+    assert {r["segment"] for r in customer_segmentation(ratings, catalog, "lamp").collect()} == {"loyal"}
+
+
+def test_empty_and_self_closed_elements_hold_their_ids():
+    image = '<div id="main-image-container"><img src="i.jpg"></div>'
+    assert extract_page(200, f'<input id="productTitle"><span id="productTitle">B</span>{image}')[3] == "no title"
+    assert extract_page(200, f'<span id="productTitle"/>A</span>{image}')[:2] == ("A", "i.jpg")
