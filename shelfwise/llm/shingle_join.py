@@ -36,8 +36,6 @@ from shelfwise.session import read_table
 BAND_RATIO = 1.5
 # Words of more bytes than this are hashed one by one.
 LONG_WORD = 256
-# Fine sketches have at most two to this power cells, unless a set is larger.
-FINE_CELLS = 15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Masks that keep the first 0 to 8 bytes of a little-endian block.
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -115,10 +113,9 @@ def set_key(elements: np.ndarray) -> int:
 def parity_sketch(elements: np.ndarray, fine: bool = False) -> np.ndarray:
     """Whether the number of elements in each of 2^k >= n cells is odd, as 64-bit words.
 
-    A fine sketch has four times the cells, up to ``FINE_CELLS`` where n allows.
+    A fine sketch has twice the cells.
     """
-    bits = max(6, int(len(elements) - 1).bit_length())
-    cells = 1 << (max(bits, min(bits + 2, FINE_CELLS)) if fine else bits)
+    cells = 1 << max(6, int(len(elements) - 1).bit_length()) + fine
     odd = np.bincount(elements & np.uint64(cells - 1), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
 
