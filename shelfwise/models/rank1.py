@@ -10,12 +10,13 @@ every user, each iteration sets, over the training rows:
 and a prediction is ``u * v``, unclipped. Unlike a randomly started solver the
 result is exactly reproducible, so every query built on it can be checked.
 
-Each half step is one join of the training rows with the other side's factor
-table and one grouped sum. The sums aggregate partially on every partition
-before the shuffle, so a product or user holding a large share of all rows
-costs one partial row per partition, not one hot task. The iterations are
-declared as one plan and checkpointed every few iterations, which keeps plans
-short and bounds what a lost executor replays.
+The training rows are read once, reduced to one row per (user, product) and
+kept by user. A user's factor is then a sum within its own partition, and a
+product's factor needs one shuffle of partial sums, in which a product holding
+a large share of all rows costs one row per partition. The product factors are
+broadcast while their number allows it. The iterations are declared as one
+plan and checkpointed every few iterations, which keeps plans short and bounds
+what a lost executor replays.
 """
 
 from __future__ import annotations
@@ -137,7 +138,8 @@ class Rank1Model:
         """Checkpoint the factors so later queries read them instead of refitting."""
         if getattr(self, "_frozen", False):
             return self
-        self.product_factors = materialize(self.product_factors)
+        if not getattr(self, "_products_frozen", False):
+            self.product_factors = materialize(self.product_factors)
         rebuild = getattr(self, "_user_step", None)
         # Recompute u from the saved v, so the chain of iterations runs once.
         users = rebuild(self.product_factors) if rebuild is not None else self.user_factors
@@ -152,37 +154,41 @@ class Rank1Model:
                 *getattr(self, "_recommend_frames", []))
 
 
-def _half_step(
-    train: DataFrame, factors: DataFrame, factor_col: str, n_factors: int,
-    join_col: str, group_col: str, out_col: str, reg: float, max_broadcast_rows: int,
-) -> DataFrame:
-    joined = join_lookup(
-        train, factors, join_col, small_rows=n_factors, max_broadcast_rows=max_broadcast_rows
-    )
-    f = F.col(factor_col)
-    agg = joined.groupBy(group_col).agg(
-        F.sum(F.col("rating") * f).alias("num"),
-        F.sum(f * f).alias("sq"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    return agg.select(
-        group_col, F.try_divide(F.col("num"), F.col("sq") + F.lit(reg) * F.col("n")).alias(out_col)
+def _pairs_by_user(ratings: DataFrame, user_col: str, product_col: str, rating_col: str) -> DataFrame:
+    """One row per (user, product) with its summed ``total`` and count ``n`` of ratings, kept by user.
+
+    Repeats are added up before the rows are gathered by user, so a partition
+    holds at most one row per product of any one user. The rows stay cached in
+    that layout: every later grouping or join by user finds them in place.
+    """
+    rating = F.col(rating_col).cast("double")
+    pairs = ratings.groupBy(user_col, product_col).agg(F.sum(rating).alias("total"), F.count(F.lit(1)).alias("n"))
+    parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(parts, user_col).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _solve(rows: DataFrame, group_col: str, known: str, out_col: str, reg: float) -> DataFrame:
+    """Each ``group_col``'s factor, given the other side's factor ``known`` on every pair."""
+    f, n = F.col(known), F.col("n")
+    sums = rows.groupBy(group_col).agg(
+        F.sum(F.col("total") * f).alias("num"), F.sum(n * f * f).alias("sq"), F.sum(n).alias("n"),
     )
+    return sums.select(group_col, F.try_divide(F.col("num"), F.col("sq") + F.lit(reg) * F.col("n")).alias(out_col))
 
 
 def _factor_table_bounds(
-    train: DataFrame, user_col: str, product_col: str, max_broadcast_rows: int
+    pairs: DataFrame, user_col: str, product_col: str, max_broadcast_rows: int
 ) -> tuple[int, int]:
     """Upper bounds on the number of users and products, for broadcast decisions.
 
-    The row count bounds both and is cheap; only when it exceeds the
+    The number of pairs bounds both and is cheap; only when it exceeds the
     broadcast limit are the distinct counts estimated with sketches (padded
     past their error, so the bound still holds).
     """
-    n_rows = train.count()
+    n_rows = pairs.count()
     if n_rows <= max_broadcast_rows:
         return n_rows, n_rows
-    sizes = train.agg(
+    sizes = pairs.agg(
         F.approx_count_distinct(user_col, 0.02).alias("u"),
         F.approx_count_distinct(product_col, 0.02).alias("p"),
     ).first()
@@ -201,13 +207,12 @@ def fit_rank1(
     on_iteration: Callable[[int, Rank1Model], None] | None = None,
     callback_iterations: Collection[int] | None = None,
     freeze_reported: bool = True,
-    cache_input: bool = False,
 ) -> Rank1Model:
     """Fit the rank-1 model on ``ratings`` (every row trains, repeats count).
 
-    One pass first bounds how many users and products there are, which
-    decides once whether each factor table is small enough to broadcast (the
-    sets never change between iterations). The iterations themselves are
+    The ratings are read once: a first pass keeps one row per (user, product)
+    and bounds how many users and products there are, which decides whether
+    the product factors are small enough to broadcast. The iterations are
     declared as one plan: Spark runs them as a chain of shuffle stages inside
     the query that finally uses the factors, reusing any stage the plan needs
     twice. Every ``checkpoint_interval`` iterations, and at each iteration in
@@ -217,55 +222,53 @@ def fit_rank1(
     sees the factors after iteration ``i``, for example to record an error per
     iteration count; with ``freeze_reported=False`` the callback gets the
     factors as plans, so several iterations' metrics can run as one query
-    that computes the shared iterations once. The returned factors are plans; call
-    :meth:`Rank1Model.freeze` before using them in several queries.
-    ``cache_input`` keeps the training rows cached across the iterations.
+    that computes the shared iterations once. The last product factors are saved unless
+    a callback is given, and the user factors are a plan over them; call
+    :meth:`Rank1Model.freeze` before using them in several queries, and
+    :meth:`Rank1Model.release` to drop the kept pairs after the last one.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    train = ratings.select(
-        F.col(user_col), F.col(product_col), F.col(rating_col).cast("double").alias("rating")
-    )
-    if cache_input:
-        train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    n_users, n_products = _factor_table_bounds(train, user_col, product_col, max_broadcast_rows)
-
-    def step(factors, factor_col, n_factors, join_col, group_col, out_col):
-        return _half_step(
-            train, factors, factor_col, n_factors, join_col, group_col, out_col,
-            reg, max_broadcast_rows,
-        )
+    pairs = _pairs_by_user(ratings, user_col, product_col, rating_col)
+    n_users, n_products = _factor_table_bounds(pairs, user_col, product_col, max_broadcast_rows)
+
+    def user_step(v: DataFrame) -> DataFrame:
+        known = join_lookup(pairs, v, product_col, small_rows=n_products, max_broadcast_rows=max_broadcast_rows)
+        return _solve(known, user_col, "v", "u", reg)
+
+    def product_step(u: DataFrame) -> DataFrame:
+        # Both sides lie by user already, so only the partial sums move.
+        return _solve(pairs.join(u.hint("shuffle_hash"), user_col), product_col, "u", "v", reg)
 
     watch = None if callback_iterations is None else set(callback_iterations)
     u = None
     kept: list[DataFrame] = []
     for i in range(1, iterations + 1):
-        if i == 1:
-            # Every u starts at 1: v = sum(rating) / (n + reg * n).
-            first = train.groupBy(product_col).agg(
-                F.sum("rating").alias("num"), F.count(F.lit(1)).alias("n")
-            )
-            v = first.select(
-                product_col,
-                F.try_divide(F.col("num"), F.col("n") + F.lit(reg) * F.col("n")).alias("v"),
-            )
-        else:
-            v = step(u, "u", n_users, user_col, product_col, "v")
-        u = step(v, "v", n_products, product_col, user_col, "u")
+        # Every u starts at 1.
+        v = _solve(pairs.withColumn("u", F.lit(1.0)), product_col, "u", "v", reg) if i == 1 else product_step(u)
+        u = user_step(v)
         report = on_iteration is not None and (watch is None or i in watch)
         if (report and freeze_reported) or (i % checkpoint_interval == 0 and i < iterations):
             v = materialize(v)
-            u = materialize(step(v, "v", n_products, product_col, user_col, "u"))
+            u = materialize(user_step(v))
             release(*kept)
             kept = [u, v]
         if report:
             on_iteration(
                 i, Rank1Model(u, v, n_users, n_products, user_col, product_col, max_broadcast_rows)
             )
+    saved = bool(kept) and kept[0] is u
+    if on_iteration is None and not saved:
+        # Both factor tables start from v: saved once, the iterations run once.
+        v = materialize(v)
+        u = user_step(v)
+        release(*kept)
+        kept = [v]
     model = Rank1Model(u, v, n_users, n_products, user_col, product_col, max_broadcast_rows)
-    model._intermediate = kept + ([train] if cache_input else [])
-    model._frozen = bool(kept) and kept[0] is u
-    model._user_step = lambda frozen_v: step(frozen_v, "v", n_products, product_col, user_col, "u")
+    model._intermediate = [*kept, pairs]
+    model._frozen = saved
+    model._products_frozen = on_iteration is None
+    model._user_step = user_step
     return model
 
 
