@@ -10,7 +10,6 @@ picks the best ``pyspark.ml`` ALS model of a fixed grid.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,7 @@ from shelfwise.operators import metrics as met
 from shelfwise.operators import prepare as prep
 from shelfwise.operators import ranking as rk
 from shelfwise.session import literal_rows, output_dir
+from shelfwise.sources import versions
 from shelfwise.sources.tables import load_products, load_ratings, load_request_ratings
 
 RANK1_TOP_K = 10
@@ -116,37 +116,30 @@ def results_from_json_array(spark: SparkSession, root: str) -> DataFrame:
 def export_recommendations_json(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write one JSON array line per asking shopper to ``out_dir`` and return the rows written.
 
-    The new export is written to a fresh folder beside ``out_dir`` and only
-    then swapped in by renames, so readers never see a half-written export
-    and a failed run leaves the previous one in place. The previous export is
-    moved aside (``<out_dir>.replaced-<tag>``), never deleted.
+    ``out_dir`` holds every export under a name of its own and a manifest of
+    the current one, which :func:`read_export` follows. A reader therefore
+    finds one complete export at every moment, and a failed run changes nothing.
     """
     lists = _json_lists(spark, root)
     target = out_dir or output_dir(spark, "recommendations-json")
-    return write_text_dataset_atomically(
-        lists.select(F.to_json(F.struct("request_id", "json")).alias("value")), target
-    )
-
+    return replace_export(lists.select(F.to_json(F.struct("request_id", "json")).alias("value")), target)
 
-def write_text_dataset_atomically(lines: DataFrame, target: str) -> DataFrame:
-    """Write ``lines`` (one ``value`` column) as text to ``target``, replacing it whole.
 
-    Returns the ``request_id, json`` rows read back from what was written.
-    """
+def replace_export(lines: DataFrame, target: str) -> DataFrame:
+    """Write ``lines`` (one ``value`` column) as the new export in ``target`` and return its rows."""
     spark = lines.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    tag = uuid.uuid4().hex
-    staging = f"{target.rstrip('/')}.staging-{tag}"
-    lines.write.mode("errorifexists").text(staging)
-    path_cls = jvm.org.apache.hadoop.fs.Path
-    dst = path_cls(target)
-    fs = dst.getFileSystem(conf)
-    if fs.exists(dst):
-        fs.rename(dst, path_cls(f"{target.rstrip('/')}.replaced-{tag}"))
-    if not fs.rename(path_cls(staging), dst):
-        raise OSError(f"could not move the new export into {target}")
-    written = spark.read.text(target)
+    name, path = versions.new_version(target)
+    lines.write.mode("errorifexists").text(path)
+    versions.publish(spark, target, {"export": name})
+    return read_export(spark, target)
+
+
+def read_export(spark: SparkSession, target: str) -> DataFrame:
+    """``request_id, json`` of the current export in ``target``; no rows before the first."""
+    now = versions.current(spark, target)
+    if now is None:
+        return spark.createDataFrame([], "request_id BIGINT, json STRING")
+    written = spark.read.text(versions.data_path(target, now["export"]))
     parsed = written.select(F.from_json("value", "request_id BIGINT, json STRING").alias("r"))
     return parsed.select("r.request_id", "r.json")
 

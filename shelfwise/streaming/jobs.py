@@ -25,9 +25,11 @@ from pyspark.sql.types import StructType
 from shelfwise.operators.stats import latest_per_pair
 from shelfwise.plans.uploads import ingest_lines
 from shelfwise.session import materialize, read_written, release
+from shelfwise.sources import versions
 from shelfwise.sources.reviews import parse_review_blocks
 
 RATING_KEY = ["user_id", "product_id", "rating", "rated_at", "loaded_at"]
+RATING_SCHEMA = "user_id BIGINT, product_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, loaded_at TIMESTAMP"
 
 
 def _replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
@@ -73,30 +75,65 @@ def ingest_ratings(
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def upsert_latest_ratings(stream: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Keep in ``target`` what :func:`read_latest_ratings` needs to tell each pair's current rating.
-
-    Each micro-batch appends its own winner per (user, product) as a partition
-    of its own. Nothing that an earlier batch wrote is read, changed or
-    removed, so a batch costs only its own rows and a crash loses nothing; a
-    replayed batch replaces its partition with equal rows.
+def upsert_latest_ratings(
+    stream: DataFrame, target: str, checkpoint: str, available_now: bool = False, buckets: int = 64,
+) -> StreamingQuery:
+    """Keep each (user, product)'s current rating as one row of ``target``.
+
+    The table is split into ``buckets`` by a hash of the pair. A micro-batch
+    merges its rows into the buckets they fall in, writes those anew and then
+    switches to them all at once, so :func:`read_latest_ratings` always finds
+    one complete table. Merging the same rows again changes nothing, which makes
+    a replayed batch harmless. A bucket's replaced files stay for one more
+    batch, for readers still at work; then those that this query wrote itself
+    are removed. ``buckets`` counts only for a new table.
     """
+    mine: set[tuple[str, str]] = set()
+    replaced: list[tuple[str, str]] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        winners = latest_per_pair(batch.where(~F.isnan("rating"))).select(*RATING_KEY)
-        _replace_partitions(winners.withColumn("batch_id", F.lit(batch_id).cast("long")), target, ["batch_id"])
+        spark = batch.sparkSession
+        now = versions.current(spark, target) or {"n_buckets": buckets, "buckets": {}}
+        bucket = F.pmod(F.xxhash64("user_id", "product_id"), F.lit(now["n_buckets"])).cast("int")
+        arrived = materialize(latest_per_pair(batch.where(~F.isnan("rating"))).select(*RATING_KEY))
+        touched = [str(r["bucket"]) for r in arrived.select(bucket.alias("bucket")).distinct().collect()]
+        if touched:
+            rows = arrived
+            stored = {b: now["buckets"][b] for b in touched if b in now["buckets"]}
+            if stored:
+                rows = latest_per_pair(rows.unionByName(_read_buckets(spark, target, stored)))
+            name, path = versions.new_version(target)
+            # Few files a bucket, yet a large bucket is split over several tasks.
+            rows.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+            versions.publish(spark, target, {**now, "buckets": {**now["buckets"], **dict.fromkeys(touched, name)}})
+            for old_bucket, old_name in replaced:
+                versions.remove(spark, _bucket_path(target, old_bucket, old_name))
+            replaced[:] = [old for old in stored.items() if old in mine]
+            mine.difference_update(replaced)
+            mine.update((b, name) for b in touched)
+        release(arrived)
 
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+def _bucket_path(target: str, bucket: str, name: str) -> str:
+    return f"{versions.data_path(target, name)}/bucket={bucket}"
+
+
+def _read_buckets(spark: SparkSession, target: str, names: dict[str, str]) -> DataFrame:
+    return spark.read.parquet(*[_bucket_path(target, b, name) for b, name in names.items()]).select(*RATING_KEY)
+
+
 def read_latest_ratings(spark: SparkSession, target: str) -> DataFrame:
-    """Each (user, product)'s current rating among all batches in ``target``.
+    """Each (user, product)'s current rating in ``target``, one row per pair; no rows before the first batch.
 
     The latest ``rated_at`` wins, null losing; then the later ``loaded_at``;
-    then the higher rating. To compact a long history, write the result to a
-    new folder and start the next stream there with these rows as its first.
+    then the higher rating.
     """
-    return latest_per_pair(spark.read.parquet(target).select(*RATING_KEY))
+    now = versions.current(spark, target)
+    if now is None:
+        return spark.createDataFrame([], RATING_SCHEMA)
+    return _read_buckets(spark, target, now["buckets"])
 
 
 def daily_counts(

@@ -1,6 +1,7 @@
 """Streaming jobs on small made-up streams, including a stop and restart part way."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,22 @@ def test_ingest_and_upsert_survive_a_restart(spark, scratch_dir, stop_after):
     assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_upsert_keeps_one_complete_table(spark, scratch_dir):
+    schema = spark.createDataFrame([], RATING_SCHEMA).schema
+    src, target = f"{scratch_dir}/in", f"{scratch_dir}/target"
+    # Made up for the test: one pair rated anew in each of four batches, beside a pair that never changes.
+    rows = [(9, 9, 1.0, _ts(0), _ts(0)), *[(1, 1, float(i), _ts(i), _ts(i)) for i in range(4)]]
+    _write_batches(spark, rows, schema, src)
+    assert jobs.read_latest_ratings(spark, target).count() == 0
+    _run(jobs.upsert_latest_ratings(_stream(spark, schema, src), target, f"{scratch_dir}/cp", available_now=True, buckets=1))
+    assert sorted(map(tuple, jobs.read_latest_ratings(spark, target).collect())) == [rows[-1], rows[0]]
+    # The current files and the ones just replaced are left, all older ones are gone.
+    assert len(list(Path(target).glob("data/*/bucket=0"))) == 2
+    # A batch that stopped before its switch leaves data that no reader sees.
+    spark.createDataFrame([rows[1]], schema).write.parquet(f"{target}/data/stopped/bucket=0")
+    assert jobs.read_latest_ratings(spark, target).count() == 2
+
+
 def test_daily_counts_close_days_and_drop_late_rows(spark, scratch_dir):
     schema = spark.createDataFrame([], RATING_SCHEMA).schema
     src = f"{scratch_dir}/in"

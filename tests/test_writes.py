@@ -1,9 +1,10 @@
 """Jobs that write: idempotent ingest, per-file replacement and whole-export replacement."""
 
-import os
+from pathlib import Path
 
 from shelfwise.plans import uploads as up
-from shelfwise.plans.recommendations import write_text_dataset_atomically
+from shelfwise.plans.recommendations import read_export, replace_export
+from shelfwise.sources import versions
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
@@ -53,9 +54,14 @@ def test_export_replaces_the_previous_one_whole(spark, scratch_dir):
     one = spark.createDataFrame([('{"request_id":1,"json":"[]"}',)], "value STRING")
     two = spark.createDataFrame([('{"request_id":2,"json":"[]"}',), ('{"request_id":3,"json":"[]"}',)],
                                 "value STRING")
-    assert [r["request_id"] for r in write_text_dataset_atomically(one, target).collect()] == [1]
-    got = sorted(r["request_id"] for r in write_text_dataset_atomically(two, target).collect())
+    assert read_export(spark, target).count() == 0
+    assert [r["request_id"] for r in replace_export(one, target).collect()] == [1]
+    earlier = read_export(spark, target)
+    # A writer that stopped before its switch: its data and its draft change nothing.
+    two.write.text(versions.new_version(target)[1])
+    (Path(target) / "manifests" / "draft-stopped").write_text("{")
+    assert [r["request_id"] for r in read_export(spark, target).collect()] == [1]
+    got = sorted(r["request_id"] for r in replace_export(two, target).collect())
     assert got == [2, 3]
-    aside = [d for d in os.listdir(scratch_dir) if d.startswith("export.replaced-")]
-    assert len(aside) == 1
-    assert not [d for d in os.listdir(scratch_dir) if "staging" in d]
+    # A reader that began before the switch still finds its own export whole.
+    assert [r["request_id"] for r in earlier.collect()] == [1]
