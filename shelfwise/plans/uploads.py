@@ -19,7 +19,6 @@ tables as they were. Read them with :func:`read_uploads` and
 from __future__ import annotations
 
 import time
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -66,25 +65,6 @@ def read_double_colon_rating_files(spark: SparkSession, root: str) -> DataFrame:
     return up.read_double_colon_rating_files(load_upload_lines(spark, root))
 
 
-def parse_uploads(lines: DataFrame) -> DataFrame:
-    """Each line once: ``kind``, the fields of its format, ``valid``, ``reason`` and the line's ``text``.
-
-    Blank lines have an empty text; a null line counts as blank. Other lines of
-    files with an unknown name are invalid.
-    """
-    lines = lines.withColumn("line", F.coalesce("line", F.lit("")))
-    text = up.strip_one_cr("line")
-    unparsed = lines.select("file_name", "line_no", text.alias("text"), up.file_kind("file_name").alias("kind"), F.lit(False).alias("valid"))
-    unparsed = unparsed.where((F.col("text") == "") | F.col("kind").isNull())
-    parts = [
-        unparsed.withColumn("reason", F.when(F.col("text") != "", "file name")),
-        up.parse_rating_lines(lines).withColumn("kind", F.lit("ratings")),
-        up.parse_product_lines(lines).withColumn("kind", F.lit("products")),
-        *[up.parse_string_rating_lines(lines, k).withColumn("kind", F.lit(k)) for k in STRING_KINDS],
-    ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
 def ingest_lines(lines: DataFrame, out_dir: str, load_id: int | None = None, whole_files: bool = True) -> DataFrame:
     """Load ``lines`` into the tables under ``out_dir`` and return the report of all files there.
 
@@ -94,7 +74,7 @@ def ingest_lines(lines: DataFrame, out_dir: str, load_id: int | None = None, who
     instead of replacing it.
     """
     load_id = time.time_ns() if load_id is None else load_id
-    parsed = parse_uploads(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = up.parse_all_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     valid, blank = F.col("valid"), F.col("text") == ""
     report = parsed.groupBy("file_name").agg(
         F.first("kind").alias("kind"),
@@ -158,9 +138,12 @@ def sorted_rating_lines(ratings: DataFrame) -> DataFrame:
 
 
 def write_lines_in_order(numbered: DataFrame, path: str) -> None:
-    """Write ``line`` as one headerless text data set whose part files follow ``pos``."""
-    ordered = numbered.repartitionByRange("pos").sortWithinPartitions("pos")
-    ordered.select("line").write.mode("errorifexists").text(path)
+    """Write ``line`` as one headerless text data set whose part files follow ``pos``.
+
+    ``numbered`` comes from :func:`number_in_order`, whose partitions already
+    are the ranges of ``pos`` in order: each becomes a part file, with no shuffle.
+    """
+    numbered.sortWithinPartitions("pos").select("line").write.mode("errorifexists").text(path)
 
 
 def write_sorted_rating_lines(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:

@@ -68,32 +68,73 @@ def parse_score(text: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
-def _prepared(lines: DataFrame, kind: str) -> DataFrame:
-    """The lines of files of one kind, carriage return dropped, blank lines removed."""
-    return (
-        lines.where(F.col("file_name").rlike(KIND_PATTERNS[kind]))
-        .select("file_name", "line_no", strip_one_cr("line").alias("text"))
-        .where(F.col("text") != "")
-    )
-
-
-def _fields(sep_regex: str) -> Column:
-    return F.split(F.col("text"), sep_regex, -1)
-
-
-def _checked(df: DataFrame, checks: list[tuple[Column, str]], values: dict[str, Column]) -> DataFrame:
-    """Parsed fields, ``valid`` and the first failed check's ``reason`` (null when valid)."""
+def _format(kind: str) -> tuple[list[tuple[Column, str]], dict[str, Column]]:
+    """The checks of one kind's fields ``_f``, in order, and the values they yield."""
+    first, second, third = (F.get(F.col("_f"), i) for i in range(3))
+    if kind == "products":
+        product = parse_id(first)
+        checks = [(F.size("_f") >= 2, "field count"), (product.isNotNull(), "product id")]
+        return checks, {"product_id": product, "product_name": second}
+    score = parse_score(third)
+    if kind == "ratings":
+        user, product = parse_id(first), parse_id(second)
+        keys = [(user.isNotNull(), "user id"), (product.isNotNull(), "product id")]
+        values = {"user_id": user, "product_id": product, "rating": score}
+    else:
+        user, product = (second, first) if kind == "items" else (first, second)
+        keys = [(user != "", "user key"), (product != "", "product key")]
+        values = {"user_key": user, "product_key": product, "rating": score}
+    return [(F.size("_f") == 3, "field count"), *keys, (score.isNotNull(), "score")], values
+
+
+def _checked(kind: str) -> dict[str, Column]:
+    """One kind's values, ``valid`` and the first failed check's ``reason`` (null when valid)."""
+    checks, values = _format(kind)
     valid = F.lit(True)
     reason = None
     for ok, why in checks:
         ok = F.coalesce(ok, F.lit(False))
         valid = valid & ok
         reason = F.when(~ok, F.lit(why)) if reason is None else reason.when(~ok, F.lit(why))
-    cols = [F.when(valid, v).alias(name) for name, v in values.items()]
-    return df.select(
-        "file_name", "line_no", "text", *cols, valid.alias("valid"),
-        reason.otherwise(F.lit(None).cast("string")).alias("reason"),
-    )
+    return {**{name: F.when(valid, v) for name, v in values.items()}, "valid": valid, "reason": reason}
+
+
+def _fields(kind: str) -> Column:
+    return F.split(F.col("text"), "::" if kind == "colon" else ",", -1)
+
+
+def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
+    """The non-blank lines of one kind's files with fields, ``valid``, ``reason`` and the line ``text``."""
+    texts = lines.where(F.col("file_name").rlike(KIND_PATTERNS[kind])).select("file_name", "line_no", strip_one_cr("line").alias("text"))
+    parsed = texts.where(F.col("text") != "").withColumn("_f", _fields(kind))
+    return parsed.select("file_name", "line_no", "text", *[c.alias(name) for name, c in _checked(kind).items()])
+
+
+PARSED = {
+    "user_id": "bigint", "product_id": "bigint", "product_name": "string", "user_key": "string",
+    "product_key": "string", "rating": "double", "valid": "boolean", "reason": "string",
+}
+
+
+def parse_all_lines(lines: DataFrame) -> DataFrame:
+    """Each line of every file, read once: ``kind``, the fields of its format, ``valid``, ``reason`` and ``text``.
+
+    Blank lines have an empty text and no reason; a null line counts as blank.
+    Other lines of files with an unknown name are invalid.
+    """
+    lines = lines.withColumn("line", F.coalesce("line", F.lit("")))
+    rows = lines.select("file_name", "line_no", strip_one_cr("line").alias("text"), file_kind().alias("kind"))
+    rows = rows.withColumn("_f", F.when(F.col("kind") == "colon", _fields("colon")).otherwise(_fields("ratings")))
+    unknown = {"valid": F.lit(False), "reason": F.lit("file name")}
+
+    def outcome(columns: dict[str, Column]) -> Column:
+        return F.struct(*[columns.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PARSED.items()])
+
+    parsed = F.when(F.col("text") == "", outcome({"valid": F.lit(False)}))
+    for kind in KIND_PATTERNS:
+        parsed = parsed.when(F.col("kind") == kind, outcome(_checked(kind)))
+    rows = rows.withColumn("_parsed", parsed.otherwise(outcome(unknown)))
+    return rows.select("file_name", "line_no", "text", "kind", "_parsed.*")
 
 
 def _strict(df: DataFrame, strict: bool) -> DataFrame:
@@ -107,71 +148,33 @@ def _strict(df: DataFrame, strict: bool) -> DataFrame:
     return df.where(F.when(F.col("valid"), F.lit(True)).otherwise(fail.cast("boolean")))
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """``ratings-*.csv`` lines with fields, ``valid``, ``reason`` and the line ``text``."""
-    df = _prepared(lines, "ratings").withColumn("_f", _fields(","))
-    u, p, r = parse_id(F.get(F.col("_f"), 0)), parse_id(F.get(F.col("_f"), 1)), parse_score(F.get(F.col("_f"), 2))
-    checks = [
-        (F.size("_f") == 3, "field count"),
-        (u.isNotNull(), "user id"),
-        (p.isNotNull(), "product id"),
-        (r.isNotNull(), "score"),
-    ]
-    return _checked(df, checks, {"user_id": u, "product_id": p, "rating": r})
-
-
-def parse_product_lines(lines: DataFrame) -> DataFrame:
-    """``products-*.csv`` lines: id before the first comma, name up to the next one."""
-    df = _prepared(lines, "products").withColumn("_f", _fields(","))
-    pid = parse_id(F.get(F.col("_f"), 0))
-    checks = [(F.size("_f") >= 2, "field count"), (pid.isNotNull(), "product id")]
-    return _checked(df, checks, {"product_id": pid, "product_name": F.get(F.col("_f"), 1)})
-
-
-def parse_string_rating_lines(lines: DataFrame, kind: str) -> DataFrame:
-    """``keyed``, ``items`` or ``colon`` lines as ``user_key, product_key, rating``."""
-    sep, user_pos, product_pos = {
-        "keyed": (",", 0, 1), "items": (",", 1, 0), "colon": ("::", 0, 1),
-    }[kind]
-    df = _prepared(lines, kind).withColumn("_f", _fields(sep))
-    user, product = F.get(F.col("_f"), user_pos), F.get(F.col("_f"), product_pos)
-    score = parse_score(F.get(F.col("_f"), 2))
-    checks = [
-        (F.size("_f") == 3, "field count"),
-        (user != "", "user key"),
-        (product != "", "product key"),
-        (score.isNotNull(), "score"),
-    ]
-    return _checked(df, checks, {"user_key": user, "product_key": product, "rating": score})
-
-
 def _public(df: DataFrame, cols: list[str], strict: bool) -> DataFrame:
     return _strict(df, strict).select("file_name", "line_no", *cols, "valid")
 
 
 def read_rating_files(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``ratings-*.csv``: exactly three comma fields, two ids and a score."""
-    return _public(parse_rating_lines(lines), ["user_id", "product_id", "rating"], strict)
+    return _public(parse_lines(lines, "ratings"), ["user_id", "product_id", "rating"], strict)
 
 
 def read_product_files(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``products-*.csv``: an id, then a name cut at the next comma; further fields ignored."""
-    return _public(parse_product_lines(lines), ["product_id", "product_name"], strict)
+    return _public(parse_lines(lines, "products"), ["product_id", "product_name"], strict)
 
 
 def read_keyed_rating_files(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``keyed-*.csv``: ``user_key,product_key,score`` with string keys kept exactly."""
-    return _public(parse_string_rating_lines(lines, "keyed"), ["user_key", "product_key", "rating"], strict)
+    return _public(parse_lines(lines, "keyed"), ["user_key", "product_key", "rating"], strict)
 
 
 def read_item_first_rating_files(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``items-*.csv``: ``product_key,user_key,score``, returned user first."""
-    return _public(parse_string_rating_lines(lines, "items"), ["user_key", "product_key", "rating"], strict)
+    return _public(parse_lines(lines, "items"), ["user_key", "product_key", "rating"], strict)
 
 
 def read_double_colon_rating_files(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``ratings-*.dat``: ``user_key::product_key::score``; single colons do not separate."""
-    return _public(parse_string_rating_lines(lines, "colon"), ["user_key", "product_key", "rating"], strict)
+    return _public(parse_lines(lines, "colon"), ["user_key", "product_key", "rating"], strict)
 
 
 READERS = {

@@ -2,9 +2,13 @@
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from shelfwise.operators.ordering import number_in_order
 from shelfwise.plans import uploads as up
 from shelfwise.plans.recommendations import read_export, replace_export
 from shelfwise.sources import versions
+from shelfwise.sources.uploads import parse_all_lines
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
@@ -65,3 +69,19 @@ def test_export_replaces_the_previous_one_whole(spark, scratch_dir):
     assert got == [2, 3]
     # A reader that began before the switch still finds its own export whole.
     assert [r["request_id"] for r in earlier.collect()] == [1]
+
+
+def test_part_files_follow_the_order(spark, scratch_dir):
+    lines = spark.range(5000).select(F.sha2(F.col("id").cast("string"), 256).alias("line")).repartition(6)
+    numbered = number_in_order(lines, ["line"], "pos")
+    up.write_lines_in_order(numbered, f"{scratch_dir}/lines")
+    parts = [p.read_text().splitlines() for p in sorted(Path(f"{scratch_dir}/lines").glob("part-*"))]
+    assert len(parts) > 1
+    written = [line for part in parts for line in part]
+    assert written == sorted(written) and len(written) == 5000
+
+
+def test_uploads_are_read_once(spark):
+    lines = spark.createDataFrame([("ratings-a.csv", 1, "1,2,3.0")], LINES_SCHEMA)
+    plan = parse_all_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1 and "Union" not in plan
