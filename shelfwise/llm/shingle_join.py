@@ -34,6 +34,10 @@ from shelfwise.llm.components import connected_components
 from shelfwise.session import read_table
 
 BAND_RATIO = 1.5
+# The nodes of a signature are compared in lots of about this many.
+LOT_NODES = 4096
+# Sketches are compared by their first words before they are compared in full.
+FIRST_WORDS = 16
 # Words of more bytes than this are hashed one by one.
 LONG_WORD = 256
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -280,19 +284,100 @@ def _with_another(shared: DataFrame, about: DataFrame, condition: Column) -> Dat
     return _compared(pairs.select(F.least("node", "drawn").alias("a"), F.greatest("node", "drawn").alias("b")), about, condition)
 
 
-def _with_all(shared: DataFrame, about: DataFrame, condition: Column, sharpen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _first_words(offsets: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The first words of each sketch, then those of each sketch folded to half its length, padded with zeros."""
+    place, widths = np.arange(FIRST_WORDS), np.diff(offsets)[:, None]
+    at, half = offsets[:-1, None] + place, widths // 2
+    whole = words[np.minimum(at, len(words) - 1)]
+    upper = words[np.minimum(at + half, len(words) - 1)]
+    return np.concatenate([np.where(place < widths, whole, np.uint64(0)), np.where(place < half, whole ^ upper, np.uint64(0))])
+
+
+def _distance(a: np.ndarray, b: np.ndarray) -> int:
+    """In how many cells two sketches differ, after folding the longer one to the shorter one's length."""
+    width = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in (a, b))
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _pairs_of_groups(rows: pa.RecordBatch, ends: np.ndarray, percent: int) -> pa.RecordBatch:
+    """Pairs of ``rows`` of one group that are not connected yet and may link; ``ends`` is where each row's group ends.
+
+    All groups are compared at once: every row with the next one, then every
+    row with the one after that, as far as its group reaches.
+    """
+    key, size, part, low, high, lot = (rows.column(c).to_numpy() for c in ("set_key", "size", "part", "low", "high", "lot"))
+    sketches = rows.column("sketch")
+    words, offsets = sketches.values.to_numpy().view(np.uint64), sketches.offsets.to_numpy()
+    first, widths = _first_words(offsets, words), np.diff(offsets)
+    left, step, found = np.arange(len(key)), 0, [np.zeros((2, 0), np.int64)]
+    while len(left):
+        step += 1
+        left = left[left + step < ends[left]]
+        right = left + step
+        most = (size[left] + size[right]) * (100 - percent) // (100 + percent)
+        open_ = (part[left] != part[right]) & ((low[left] == high[left]) | (lot[left] != lot[right])) & (
+            np.minimum(size[left], size[right]) * 100 >= np.maximum(size[left], size[right]) * percent)
+        a, b, most = left[open_], right[open_], most[open_]
+        apart = first[a + len(key) * (widths[a] > widths[b])] ^ first[b + len(key) * (widths[b] > widths[a])]
+        near = np.bitwise_count(apart).sum(axis=1, dtype=np.int64) <= most
+        a, b, most = a[near], b[near], most[near]
+        whole = [_distance(words[offsets[i]:offsets[i + 1]], words[offsets[j]:offsets[j + 1]]) <= m
+                 for i, j, m in zip(a.tolist(), b.tolist(), most.tolist())]
+        found.append(np.stack([a, b])[:, np.array(whole, bool)])
+    a, b = np.concatenate(found, axis=1)
+    a, b = np.where(key[a] < key[b], a, b), np.where(key[a] < key[b], b, a)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (key[a], key[b], size[a], size[b])], names=["a", "b", "a_size", "b_size"])
+
+
+def _pairs_within(posted: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b, a_size, b_size) of one signature in ``posted`` that are not connected yet and may link.
+
+    The nodes of a very common signature are dealt into ``n_lots`` lots, and
+    every two lots meet in a group of their own, so no task needs to hold more
+    than two lots at a time.
+    """
+    lot = F.pmod(F.xxhash64("set_key"), F.col("n_lots"))
+    dealt = posted.withColumn("lot", lot).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_lots") - 1)))
+    group = ["signature", "low", "high"]
+    dealt = dealt.select("signature", F.least("lot", "other").alias("low"), F.greatest("lot", "other").alias("high"), "lot", "set_key", "size", "part", "sketch")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            rows = batch if rest is None else pa.concat_batches([rest, batch])
+            last = group_ends(rows)
+            # The last group may go on in the next batch.
+            whole = int(np.searchsorted(last, rows.num_rows))
+            if whole:
+                yield _pairs_of_groups(pa.concat_batches([rows.slice(0, whole)]), last[:whole], percent)
+            rest = rows.slice(whole)
+        if rest is not None:
+            yield _pairs_of_groups(pa.concat_batches([rest]), group_ends(rest), percent)
+
+    def group_ends(rows: pa.RecordBatch) -> np.ndarray:
+        keys = np.stack([rows.column(c).to_numpy() for c in group])
+        edges = np.append(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, rows.num_rows)
+        return np.repeat(edges, np.diff(edges, prepend=0))
+
+    pairs = dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(run, "a long, b long, a_size long, b_size long")
+    return pairs.distinct()
+
+
+def _with_all(shared: DataFrame, about: DataFrame, percent: int, sharpen: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """All pairs of one signature that are not connected yet and may link.
 
     ``sharpen`` gives fine sketches of chosen nodes. Near misses that a coarse
     sketch lets pass would come up once for every signature they share.
     """
     posted = shared.join(about, shared["node"] == about["set_key"]).select("signature", "set_key", "size", "part")
-    mixed = posted.groupBy("signature").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most")
-    # The smallest node was compared with every other one already; of the rest, the lower node of a pair looks for the higher.
-    open_ = stored(posted.join(mixed.select("signature"), "signature"), "shingle-open")
-    finer = open_.join(sharpen(open_.select("set_key").distinct()), "set_key").select("signature", "set_key", "size", "sketch", "part")
-    a, b = (finer.toDF(f"{side}_signature", side, f"{side}_size", f"{side}_sketch", f"{side}_part") for side in "ab")
-    return a.join(b, (F.col("a_signature") == F.col("b_signature")) & (F.col("a") < F.col("b")) & condition).select("a", "b", "a_size", "b_size").distinct()
+    mixed = posted.groupBy("signature").agg(
+        F.min("part").alias("least"), F.max("part").alias("most"), F.ceil(F.count(F.lit(1)) / LOT_NODES).alias("n_lots")).where("least <> most")
+    # The smallest node was compared with every other one already; the rest are compared with each other.
+    open_ = stored(posted.join(mixed.select("signature", "n_lots"), "signature"), "shingle-open")
+    return _pairs_within(open_.join(sharpen(open_.select("set_key").distinct()), "set_key"), percent)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -313,12 +398,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def sharpen(keys: DataFrame) -> DataFrame:
         return _per_set(keys, docs, nodes, words, "sketch", lambda sets: [parity_sketch(elements, fine=True) for elements in sets])
 
+    unconnected = _may_link(percent) & (F.col("a_part") != F.col("b_part"))
     part_of = None
-    for candidates in (_with_lead, _with_another, partial(_with_all, sharpen=sharpen)):
+    for candidates in (partial(_with_lead, condition=unconnected), partial(_with_another, condition=unconnected),
+                       partial(_with_all, percent=percent, sharpen=sharpen)):
         parts = nodes.withColumn("part", F.col("set_key")) if part_of is None else nodes.join(
             part_of.toDF("set_key", "part"), "set_key", "left").withColumn("part", F.coalesce("part", "set_key"))
         about = parts.select("set_key", F.col("n_shingles").alias("size"), "sketch", "part")
-        pairs = stored(candidates(shared, about, _may_link(percent) & (F.col("a_part") != F.col("b_part"))), "shingle-pairs")
+        pairs = stored(candidates(shared, about), "shingle-pairs")
         if not pairs.isEmpty():
             links = _similar(pairs, docs, nodes, percent, words)
             # What is connected already goes in as one link per node.
