@@ -3,6 +3,7 @@
 import math
 
 from shelfwise.models import als
+from shelfwise.operators.prepare import unseen_candidates
 
 
 def test_als_blocks_follow_cores_and_ratings(spark):
@@ -19,3 +20,13 @@ def test_als_blocks_follow_cores_and_ratings(spark):
         spark.conf.set("spark.sql.shuffle.partitions", shuffles)
     data.n_ratings = 100 * cores * als.RATINGS_PER_BLOCK
     assert als._block_count(data, cores) == math.ceil(data.n_ratings / als.RATINGS_PER_BLOCK)
+
+
+def test_unseen_pairs_are_made_in_all_tasks_and_never_shuffled(spark):
+    requests = spark.createDataFrame([(r, p) for r in range(200) for p in (r % 7, 99, None)], "request_id LONG, product_id LONG")
+    catalog = spark.createDataFrame([(p,) for p in range(10)], "product_id LONG")
+    found = unseen_candidates(requests, catalog)
+    got = [tuple(r) for r in found.collect()]
+    assert len(got) == 200 * 9 and set(got) == {(r, p) for r in range(200) for p in range(10) if p != r % 7}
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
