@@ -59,14 +59,16 @@ def ingest_ratings(
     written = StructType([*stream.select(*RATING_KEY).schema.fields, *StructType.fromDDL("loaded_on DATE, batch_id BIGINT").fields])
 
     def append_new(rows: DataFrame, path: str, batch_id: int) -> None:
-        rows = rows.select(*RATING_KEY).distinct().withColumn("loaded_on", F.to_date("loaded_at"))
+        rows = rows.select(*RATING_KEY, F.to_date("loaded_at").alias("loaded_on"))
         days = [r["loaded_on"] for r in rows.select("loaded_on").distinct().collect()]
         if not days:
             return
         earlier = read_written(spark, path, written).where(F.col("loaded_on").isin(days) & (F.col("batch_id") != batch_id)).alias("earlier")
         same = [F.col(f"new.{c}").eqNullSafe(F.col(f"earlier.{c}")) for c in [*RATING_KEY, "loaded_on"]]
-        new = rows.alias("new").join(earlier, reduce(and_, same), "left_anti")
-        _replace_partitions(new.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["loaded_on", "batch_id"])
+        new = rows.distinct().alias("new").join(earlier, reduce(and_, same), "left_anti")
+        # A day's rows are gathered first, or every task would write a file for every day.
+        new = new.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "loaded_on")
+        _replace_partitions(new, path, ["loaded_on", "batch_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_new(batch.where(~F.isnan("rating")), table, batch_id)
