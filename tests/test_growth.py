@@ -30,3 +30,10 @@ def test_unseen_pairs_are_made_in_all_tasks_and_never_shuffled(spark):
     assert len(got) == 200 * 9 and set(got) == {(r, p) for r in range(200) for p in range(10) if p != r % 7}
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_als_fits_side_by_side_share_the_cores(spark):
+    ratings = spark.createDataFrame([(u, p, 1.0) for u in range(30) for p in range(20)], "user_id LONG, product_id LONG, rating DOUBLE")
+    cores = spark.sparkContext.defaultParallelism
+    model = als.fit_encoded(als.encode_for_als(ratings), rank=2, iterations=2, fits_at_once=4)
+    assert model.model.userFactors.rdd.getNumPartitions() == math.ceil(cores / 4)
