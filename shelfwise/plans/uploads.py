@@ -73,8 +73,13 @@ def ingest_lines(lines: DataFrame, out_dir: str, load_id: int | None = None, who
     ``whole_files`` false, a load without a file's line 1 continues the file
     instead of replacing it.
     """
+    return ingest_parsed(up.parse_all_lines(lines), out_dir, load_id, whole_files)
+
+
+def ingest_parsed(parsed: DataFrame, out_dir: str, load_id: int | None = None, whole_files: bool = True) -> DataFrame:
+    """:func:`ingest_lines` for lines that :func:`shelfwise.sources.uploads.parse_all_lines` has parsed."""
     load_id = time.time_ns() if load_id is None else load_id
-    parsed = up.parse_all_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     valid, blank = F.col("valid"), F.col("text") == ""
     report = parsed.groupBy("file_name").agg(
         F.first("kind").alias("kind"),
@@ -96,7 +101,7 @@ def ingest_lines(lines: DataFrame, out_dir: str, load_id: int | None = None, who
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(f"{out_dir.rstrip('/')}/{name}"))
     parsed.unpersist()
-    return read_upload_report(lines.sparkSession, out_dir)
+    return read_upload_report(parsed.sparkSession, out_dir)
 
 
 def _loads(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

@@ -23,10 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfwise.operators.stats import latest_per_pair
-from shelfwise.plans.uploads import ingest_lines
+from shelfwise.plans.uploads import ingest_parsed
 from shelfwise.session import materialize, read_written, release
 from shelfwise.sources import versions
 from shelfwise.sources.reviews import parse_review_blocks
+from shelfwise.sources.uploads import parse_all_lines
 
 RATING_KEY = ["user_id", "product_id", "rating", "rated_at", "loaded_at"]
 RATING_SCHEMA = "user_id BIGINT, product_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, loaded_at TIMESTAMP"
@@ -226,9 +227,10 @@ def ingest_uploads(
     to this one stream; batch loads need a folder of their own.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        ingest_lines(batch, out_dir, load_id=batch_id, whole_files=False)
+        ingest_parsed(batch, out_dir, load_id=batch_id, whole_files=False)
 
-    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+    # Parsed as a stream: the checks of all formats are set up once, not for every batch.
+    return _start(parse_all_lines(stream).writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def convert_review_blocks(

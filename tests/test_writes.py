@@ -8,7 +8,7 @@ from shelfwise.operators.ordering import number_in_order
 from shelfwise.plans import uploads as up
 from shelfwise.plans.recommendations import read_export, replace_export
 from shelfwise.sources import versions
-from shelfwise.sources.uploads import parse_all_lines
+from shelfwise.sources.uploads import parse_all_lines, parse_score
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
@@ -85,3 +85,12 @@ def test_uploads_are_read_once(spark):
     lines = spark.createDataFrame([("ratings-a.csv", 1, "1,2,3.0")], LINES_SCHEMA)
     plan = parse_all_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("LogicalRDD") == 1 and "Union" not in plan
+
+
+def test_a_score_is_parsed_once_for_all_formats(spark):
+    lines = spark.createDataFrame([("ratings-a.csv", 1, "1,2,3.0")], LINES_SCHEMA)
+
+    def checks(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("[eE]")
+
+    assert checks(parse_all_lines(lines)) == checks(lines.select(parse_score(F.col("line")))) > 0
