@@ -2,7 +2,10 @@
 
 import math
 
+import pytest
+
 from shelfwise.models import als
+from shelfwise.models.rank1 import fit_rank1, fit_trials
 from shelfwise.operators.prepare import unseen_candidates
 
 
@@ -37,3 +40,19 @@ def test_als_fits_side_by_side_share_the_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     model = als.fit_encoded(als.encode_for_als(ratings), rank=2, iterations=2, fits_at_once=4)
     assert model.model.userFactors.rdd.getNumPartitions() == math.ceil(cores / 4)
+
+
+def test_rank1_trials_fitted_together_equal_separate_fits(spark):
+    ratings = spark.createDataFrame(
+        [(u, p, float((u * p) % 5 + 1)) for u in range(12) for p in range(9) if (u + p) % 3] + [(1, 1, 4.0)],
+        "user_id LONG, product_id LONG, rating DOUBLE")
+    trials = [(0.1, 2), (10.0, 1), (0.1, 4), (10.0, 3)]
+    fitted = fit_trials(ratings, trials)
+    for k, (reg, iterations) in enumerate(trials):
+        alone = fit_rank1(ratings, reg=reg, iterations=iterations)
+        for together, single, key, f in ((fitted.user_factors, alone.user_factors, "user_id", "u"),
+                                         (fitted.product_factors, alone.product_factors, "product_id", "v")):
+            got = {r[key]: r[f"{f}{k}"] for r in together.collect()}
+            assert got == pytest.approx({r[key]: r[f] for r in single.collect()}, rel=1e-12)
+        alone.release()
+    fitted.release()

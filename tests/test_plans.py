@@ -49,3 +49,8 @@ def test_per_user_top_k_limits_before_the_shuffle(spark, data_root):
     df.collect()
     plan = _plan(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_convergence_scores_all_iterations_in_one_pass_over_the_training_rows(spark, data_root):
+    plan = _plan(ev.rank1_convergence(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("InMemoryTableScan") == 1
