@@ -98,13 +98,15 @@ def upsert_latest_ratings(
         spark = batch.sparkSession
         now = versions.current(spark, target) or {"n_buckets": buckets, "buckets": {}}
         bucket = F.pmod(F.xxhash64("user_id", "product_id"), F.lit(now["n_buckets"])).cast("int")
-        arrived = materialize(latest_per_pair(batch.where(~F.isnan("rating"))).select(*RATING_KEY))
+        arrived = batch.where(~F.isnan("rating")).select(*RATING_KEY)
         touched = [str(r["bucket"]) for r in arrived.select(bucket.alias("bucket")).distinct().collect()]
         if touched:
             rows = arrived
             stored = {b: now["buckets"][b] for b in touched if b in now["buckets"]}
             if stored:
-                rows = latest_per_pair(rows.unionByName(_read_buckets(spark, target, stored)))
+                rows = rows.unionByName(_read_buckets(spark, target, stored))
+            # Arriving and stored rows are reduced together, so each is gathered by pair once.
+            rows = latest_per_pair(rows)
             name, path = versions.new_version(target)
             # Few files a bucket, yet a large bucket is split over several tasks.
             rows.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
@@ -114,7 +116,6 @@ def upsert_latest_ratings(
             replaced[:] = [old for old in stored.items() if old in mine]
             mine.difference_update(replaced)
             mine.update((b, name) for b in touched)
-        release(arrived)
 
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 

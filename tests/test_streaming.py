@@ -89,6 +89,19 @@ def test_upsert_keeps_one_complete_table(spark, scratch_dir):
     assert jobs.read_latest_ratings(spark, target).count() == 2
 
 
+def test_upsert_reduces_each_batch_once(spark, scratch_dir, monkeypatch):
+    schema = spark.createDataFrame([], RATING_SCHEMA).schema
+    src, target = f"{scratch_dir}/in", f"{scratch_dir}/target"
+    # Made up for the test: one pair, rated anew in the second and third batch.
+    rows = [(1, 1, float(i), _ts(i), _ts(i)) for i in range(3)]
+    _write_batches(spark, rows, schema, src)
+    reduced = []
+    monkeypatch.setattr(jobs, "latest_per_pair", lambda df: reduced.append(df) or latest_per_pair(df))
+    _run(jobs.upsert_latest_ratings(_stream(spark, schema, src), target, f"{scratch_dir}/cp", available_now=True))
+    assert len(reduced) == len(list(Path(src).glob("**/*.parquet")))
+    assert [tuple(r) for r in jobs.read_latest_ratings(spark, target).collect()] == [rows[-1]]
+
+
 def test_daily_counts_close_days_and_drop_late_rows(spark, scratch_dir):
     schema = spark.createDataFrame([], RATING_SCHEMA).schema
     src = f"{scratch_dir}/in"
