@@ -5,11 +5,10 @@ location, and returns the started ``StreamingQuery``. Restart safety comes
 from Spark's checkpointed offsets plus sinks that make a replayed micro-batch
 harmless:
 
-* stateful operators (windowed counts) keep their state in
-  the checkpoint location;
 * ``foreachBatch`` writers replace a partition named by the batch id (or a
   key bucket), so running a batch twice writes the same rows once;
-* append-mode file sinks are exactly-once by Spark's own commit log.
+* what a job carries from batch to batch (current ratings, open days) changes
+  in one step, and a replayed batch starts from what it found the first time.
 """
 
 from __future__ import annotations
@@ -158,34 +157,60 @@ def daily_counts(
 
     A ``usable`` row counts only if it arrives (``arrival_col``) before its
     day's end plus ``close_after_days``; later rows are dropped and counted in
-    the query's observed metric ``late_rows``. The watermark follows arrival
-    times, which may be up to ``slack_days`` out of order. A day's rows form one
-    session from the first arrival to the closing time, so Spark keeps its
-    partial aggregates in checkpointed state, emits the day once in append mode
-    when arrivals have moved past that time, then forgets it. Rows that do not
-    count still move the watermark; groups with nothing counted are not emitted.
+    the query's observed metric ``late_rows``. The stream's clock is the newest
+    arrival less ``slack_days``, by which arrivals may be out of order. Every
+    batch adds its rows to the totals of the days still open, writes those that
+    the clock has closed to ``out_path`` and keeps only the others, so the work
+    of a batch follows its own rows and a few open days. Rows that do not count
+    still move the clock; groups with nothing counted are not emitted.
     A row dated more than ``slack_days`` after its own arrival counts in its day
     like any other and closes no day; the observed metric ``misdated_rows``
-    tells how many there are. Results land in an exactly-once file sink.
+    tells how many there are. Results are partitioned by the batch that closed
+    them, which a replay replaces whole. The open days lie in ``_open`` below
+    ``out_path``, where Spark's readers pass over them.
     """
-    day = F.to_date(F.col(event_col))
-    closes = F.timestamp_add("DAY", F.lit(close_after_days + 1), day.cast("timestamp"))
-    rows = stream.where(F.col(event_col).isNotNull())
     misdated = F.col(event_col) > F.timestamp_add("DAY", F.lit(slack_days), F.col(arrival_col))
+    closes_at = F.timestamp_add("DAY", F.lit(close_after_days + 1), F.col("day").cast("timestamp"))
+    rows = stream.where(F.col(event_col).isNotNull()).withColumn("day", F.to_date(event_col))
+    rows = rows.withColumn("_usable", usable).withColumn("_timely", F.col(arrival_col) < closes_at)
     rows = rows.observe("misdated_rows", F.count_if(misdated).alias("misdated_rows"))
-    rows = rows.withColumn("day", day).withColumn("closes_at", closes).withColumn("_usable", usable)
-    rows = rows.withWatermark(arrival_col, f"{slack_days} days")
-    timely = F.col(arrival_col) < F.col("closes_at")
-    rows = rows.observe("late_rows", F.count_if(F.col("_usable") & ~timely).alias("late_rows"))
-    counted = F.col("_usable") & timely
-    # All sessions of a day end when it closes, so they overlap and merge into one.
-    open_for = F.concat((F.unix_micros("closes_at") - F.unix_micros(arrival_col)).cast("string"), F.lit(" microseconds"))
-    measures = [F.count_if(counted).cast("bigint").alias(count_name)]
-    measures += [F.sum(F.when(counted, value)).alias(name) for name, value in sums.items()]
-    agg = rows.groupBy(*keys, "day", F.session_window(arrival_col, open_for)).agg(*measures)
-    emitted = agg.where(F.col(count_name) > 0).drop("session_window")
-    writer = emitted.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    return _start(writer, checkpoint, available_now)
+    rows = rows.observe("late_rows", F.count_if(F.col("_usable") & ~F.col("_timely")).alias("late_rows"))
+    counted = F.coalesce(F.col("_usable") & F.col("_timely"), F.lit(False))
+    rows = rows.select(*keys, "day", counted.cast("bigint").alias(count_name),
+                       *[F.when(counted, value).alias(name) for name, value in sums.items()],
+                       F.unix_micros(arrival_col).alias("_arrived"))
+    types = {name: rows.schema[name].dataType for name in sums}
+    open_days = f"{out_path.rstrip('/')}/_open"
+    mine: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        now = versions.current(spark, open_days) or {"batch": None, "clock": None, "totals": None}
+        # A batch that stopped after its switch starts again from what it found the first time.
+        found = now["before"] if now["batch"] == batch_id else {"clock": now["clock"], "totals": now["totals"]}
+
+        def closed(clock: int | None) -> Column:
+            return F.lit(False) if clock is None else F.unix_micros(closes_at) <= clock - slack_days * 86_400_000_000
+
+        # A day that was emitted stays as it is.
+        totals = batch.withColumn(count_name, F.when(~closed(found["clock"]), F.col(count_name)).otherwise(0))
+        if found["totals"] is not None:
+            totals = totals.unionByName(spark.read.parquet(versions.data_path(open_days, found["totals"])), allowMissingColumns=True)
+        totals = totals.groupBy(*keys, "day").agg(
+            F.sum(count_name).alias(count_name), *[F.sum(name).cast(types[name]).alias(name) for name in sums],
+            F.max("_arrived").alias("_arrived")).persist()
+        clock = max((t for t in (found["clock"], totals.agg(F.max("_arrived")).first()[0]) if t is not None), default=None)
+        totals_left = totals.where(F.col(count_name) > 0).drop("_arrived")
+        totals_left.where(closed(clock)).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+        name, path = versions.new_version(open_days)
+        totals_left.where(~closed(clock)).write.parquet(path)
+        versions.publish(spark, open_days, {"batch": batch_id, "clock": clock, "totals": name, "before": found})
+        release(totals)
+        mine.append(name)
+        if len(mine) > 2:
+            versions.remove(spark, versions.data_path(open_days, mine.pop(0)))
+
+    return _start(rows.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def daily_product_counts(

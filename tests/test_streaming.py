@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.stats import latest_per_pair
 from shelfwise.plans.uploads import read_upload_report
+from shelfwise.sources import versions
 from shelfwise.streaming import jobs
 
 RATING_SCHEMA = "user_id BIGINT, product_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, loaded_at TIMESTAMP"
@@ -124,6 +125,30 @@ def test_daily_counts_close_days_and_drop_late_rows(spark, scratch_dir):
     assert seen == {"late_rows": 2, "misdated_rows": 1}
 
 
+def test_daily_counts_carry_only_open_days_and_survive_a_replayed_batch(spark, scratch_dir):
+    schema = spark.createDataFrame([], RATING_SCHEMA).schema
+    src, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    # Made up for the test: a day rated in two batches, then a much later rating that closes it.
+    rows = [(1, 10, 4.0, _ts(0), _ts(0, 1)), (2, 10, 3.0, _ts(0), _ts(2)), (3, 11, 5.0, _ts(30), _ts(30, 1))]
+
+    def run():
+        _run(jobs.daily_product_counts(_stream(spark, schema, src), out, f"{scratch_dir}/cp", available_now=True))
+        kept = spark.read.parquet(versions.data_path(f"{out}/_open", versions.current(spark, f"{out}/_open")["totals"]))
+        return [sorted((r["product_id"], r["day"], r["n_ratings"], r["sum_rating"]) for r in df.collect())
+                for df in (spark.read.parquet(out), kept)]
+
+    first, last = (10, dt.date(2025, 1, 1), 2, 7.0), (11, dt.date(2025, 1, 31), 1, 5.0)
+    _write_batches(spark, rows[:2], schema, src)
+    assert run() == [[], [first]]
+    _write_batches(spark, rows[2:], schema, src, start=2)
+    assert run() == [[first], [last]]
+    # Without the mark that the newest batch is done, it runs again.
+    newest = max((p for p in Path(f"{scratch_dir}/cp/commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    newest.unlink()
+    newest.with_name(f".{newest.name}.crc").unlink()
+    assert run() == [[first], [last]]
+
+
 def test_review_stream_matches_batch_conversion(spark, scratch_dir):
     from shelfwise.sources.reviews import reviews_to_ratings
 
