@@ -98,7 +98,7 @@ def upsert_latest_ratings(
         now = versions.current(spark, target) or {"n_buckets": buckets, "buckets": {}}
         bucket = F.pmod(F.xxhash64("user_id", "product_id"), F.lit(now["n_buckets"])).cast("int")
         arrived = batch.where(~F.isnan("rating")).select(*RATING_KEY)
-        touched = [str(r["bucket"]) for r in arrived.select(bucket.alias("bucket")).distinct().collect()]
+        touched = _touched_buckets(arrived, bucket, now["n_buckets"])
         if touched:
             rows = arrived
             stored = {b: now["buckets"][b] for b in touched if b in now["buckets"]}
@@ -119,6 +119,19 @@ def upsert_latest_ratings(
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+def _touched_buckets(rows: DataFrame, bucket: Column, n_buckets: int) -> list[str]:
+    """The buckets that ``rows`` fall in, found without a pass over all rows where a few reach every bucket.
+
+    Pairs spread evenly over the buckets, so that is usual; only rows of few pairs need the whole pass.
+    """
+    found = rows.select(bucket.alias("bucket"))
+    first = found.take(30 * n_buckets)
+    touched = {r["bucket"] for r in first}
+    if len(first) == 30 * n_buckets and len(touched) < n_buckets:
+        touched = {r["bucket"] for r in found.distinct().collect()}
+    return [str(b) for b in sorted(touched)]
+
+
 def _bucket_path(target: str, bucket: str, name: str) -> str:
     return f"{versions.data_path(target, name)}/bucket={bucket}"
 

@@ -103,6 +103,29 @@ def test_upsert_reduces_each_batch_once(spark, scratch_dir, monkeypatch):
     assert [tuple(r) for r in jobs.read_latest_ratings(spark, target).collect()] == [rows[-1]]
 
 
+def test_upsert_finds_the_buckets_of_a_large_batch_from_its_first_rows(spark):
+    bucket = F.pmod(F.xxhash64("user_id", "product_id"), F.lit(4)).cast("int")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def seen(user_id):
+        read.add(1)
+        return user_id
+
+    def touched(rows, users):
+        return jobs._touched_buckets(rows.select(users.alias("user_id"), F.lit(1).alias("product_id")), bucket, 4)
+
+    many = spark.range(0, 100_000, numPartitions=4)
+    assert touched(many, seen("id")) == ["0", "1", "2", "3"]
+    assert read.value < 50_000
+    # Made up for the test: one pair rated over and over before all others, null keys, and batches of a few rows or none.
+    assert touched(many, F.when(F.col("id") < 90_000, 7).otherwise(F.col("id"))) == ["0", "1", "2", "3"]
+    for few in (many.where("id < 2"), many.where("id < 0")):
+        for users in (F.col("id"), F.lit(None).cast("bigint")):
+            rows = few.select(users.alias("user_id"), F.lit(1).alias("product_id"))
+            assert touched(few, users) == sorted(str(r[0]) for r in rows.select(bucket).distinct().collect())
+
+
 def test_daily_counts_close_days_and_drop_late_rows(spark, scratch_dir):
     schema = spark.createDataFrame([], RATING_SCHEMA).schema
     src = f"{scratch_dir}/in"
