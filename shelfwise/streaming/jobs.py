@@ -58,9 +58,7 @@ def ingest_ratings(
     spark = stream.sparkSession
     written = StructType([*stream.select(*RATING_KEY).schema.fields, *StructType.fromDDL("loaded_on DATE, batch_id BIGINT").fields])
 
-    def append_new(rows: DataFrame, path: str, batch_id: int) -> None:
-        rows = rows.select(*RATING_KEY, F.to_date("loaded_at").alias("loaded_on"))
-        days = [r["loaded_on"] for r in rows.select("loaded_on").distinct().collect()]
+    def append_new(rows: DataFrame, days: list, path: str, batch_id: int) -> None:
         if not days:
             return
         earlier = read_written(spark, path, written).where(F.col("loaded_on").isin(days) & (F.col("batch_id") != batch_id)).alias("earlier")
@@ -71,8 +69,12 @@ def ingest_ratings(
         _replace_partitions(new, path, ["loaded_on", "batch_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch.where(~F.isnan("rating")), table, batch_id)
-        append_new(batch.where(F.isnan("rating")), quarantine, batch_id)
+        rows = batch.select(*RATING_KEY, F.to_date("loaded_at").alias("loaded_on"))
+        # One pass finds the days of both tables.
+        found = rows.select(F.isnan("rating").alias("bad"), "loaded_on").distinct().collect()
+        for path, bad in ((table, False), (quarantine, True)):
+            days = [r["loaded_on"] for r in found if r["bad"] == bad]
+            append_new(rows.where(F.isnan("rating") == bad), days, path, batch_id)
 
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 

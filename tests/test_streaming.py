@@ -74,6 +74,29 @@ def test_ingest_and_upsert_survive_a_restart(spark, scratch_dir, stop_after):
     assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_ingest_finds_the_days_of_both_tables_in_one_pass(spark, scratch_dir):
+    schema = spark.createDataFrame([], RATING_SCHEMA).schema
+    src = f"{scratch_dir}/in"
+    # Made up for the test: null keys, a null score, a null arrival time and exact repeats beside NaN scores of another day.
+    rows = [(None, 10, 4.0, _ts(0), _ts(0)), (None, 10, 4.0, _ts(0), _ts(0)), (1, None, None, None, _ts(1)), (2, 10, 3.0, _ts(0), None),
+            (3, 10, float("nan"), _ts(2), _ts(2)), (3, 10, float("nan"), _ts(2), _ts(2))]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(src)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def seen(user_id):
+        read.add(1)
+        return user_id
+
+    _run(jobs.ingest_ratings(_stream(spark, schema, src).withColumn("user_id", seen("user_id")), f"{scratch_dir}/table",
+                             f"{scratch_dir}/q", f"{scratch_dir}/cp", available_now=True))
+    # Once for the days, once for each table.
+    assert read.value == 3 * len(rows)
+    kept = spark.read.parquet(f"{scratch_dir}/table").select(*jobs.RATING_KEY).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, {rows[0], rows[2], rows[3]}))
+    assert [r["user_id"] for r in spark.read.parquet(f"{scratch_dir}/q").collect()] == [3]
+
+
 def test_upsert_keeps_one_complete_table(spark, scratch_dir):
     schema = spark.createDataFrame([], RATING_SCHEMA).schema
     src, target = f"{scratch_dir}/in", f"{scratch_dir}/target"
