Parts bought together: gather orders once and form and count their pairs once

Symptom: bought_together spilled to disk in every large stage, and several of those stages did the same work twice.
Evidence: on 9 million order lines in 1.5 GB of memory (event log, one local process, 4 cores) it spilled 1,691 MB, shuffled 820 MB and took 504 CPU seconds; pairs were joined and counted once for each direction, and the order lines were scanned and gathered twice. On 600,000 order lines (quick resource check) it read 1,200,000 rows and shuffled 61 MB in 13 exchanges, without spill.
Fix: each counted pair is turned into its two rows by one expression, and the join and the orders of a part share one gathered table of distinct parts per order.
Effect: at 1 GB of input CPU 1033 -> 881 s, shuffle 4.77 -> 3.03 GB, spill 0.34 -> 0.18 GB, read 0.77 -> 0.38 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 1074 -> 1208 MB; at 6 GB of input CPU 5494 -> 4206 s, shuffle 31.00 -> 20.43 GB, spill 0.12 -> 0.06 GB, read 4.94 -> 2.48 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 940 -> 1141 MB.

@@ -28,12 +28,16 @@ def bought_together(order_lines: DataFrame, k: int = 10) -> DataFrame:
     before the shuffle and turned round only after counting. An order is expected
     to hold few parts: its pairs grow with the square of their number.
     """
-    items = order_lines.where("part_key IS NOT NULL").select("order_key", "part_key").distinct()
-    a, b = items.toDF("order_key", "part_key"), items.toDF("order_key", "other_part_key")
-    pairs = a.join(b, "order_key").where("part_key < other_part_key").groupBy("part_key", "other_part_key").agg(F.count(F.lit(1)).alias("n_orders"))
-    both = pairs.unionByName(pairs.select(F.col("other_part_key").alias("part_key"), F.col("part_key").alias("other_part_key"), "n_orders"))
+    lines = order_lines.where("part_key IS NOT NULL").select("order_key", "part_key")
+    items = lines.where("order_key IS NOT NULL").distinct()
+    # Both sides are the same plan, columns not renamed, so that Spark gathers the orders' parts once.
+    pairs = (items.alias("a").join(items.alias("b"), F.expr("a.order_key = b.order_key AND a.part_key < b.part_key"))
+             .groupBy(F.col("a.part_key").alias("part_key"), F.col("b.part_key").alias("other_part_key")).agg(F.count(F.lit(1)).alias("n_orders")))
+    # Each counted pair gives both its rows; a union of the two directions would form and count all pairs twice.
+    both = pairs.select(F.stack(F.lit(2), "part_key", "other_part_key", "other_part_key", "part_key").alias("part_key", "other_part_key"), "n_orders")
     top = top_per_group(both, ["part_key"], k, [F.desc("n_orders"), F.asc("other_part_key")])
-    orders = items.groupBy("part_key").agg(F.count(F.lit(1)).alias("all_orders"))
+    # Lines without an order count as one order of their parts.
+    orders = items.union(lines.where("order_key IS NULL").distinct()).groupBy("part_key").agg(F.count(F.lit(1)).alias("all_orders"))
     return top.join(orders, "part_key").select("part_key", "rank", "other_part_key", "n_orders", (F.col("n_orders") / F.col("all_orders")).alias("share"))
 
 

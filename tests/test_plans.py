@@ -2,6 +2,8 @@
 
 import os
 
+from shelfwise.operators.behaviour import bought_together
+from shelfwise.plans import behaviour
 from shelfwise.plans import evaluation as ev
 from shelfwise.plans import rating_reports as rr
 from shelfwise.plans import reviews as rv
@@ -54,3 +56,25 @@ def test_per_user_top_k_limits_before_the_shuffle(spark, data_root):
 def test_convergence_scores_all_iterations_in_one_pass_over_the_training_rows(spark, data_root):
     plan = _plan(ev.rank1_convergence(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("InMemoryTableScan") == 1
+
+
+def test_parts_bought_together_are_gathered_and_paired_once(spark, data_root):
+    static = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in static}
+    try:
+        for name, value in static.items():
+            spark.conf.set(name, value)
+        plan = _plan(behaviour.bought_together(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # One join forms the pairs, one adds the parts' orders; one scan is for lines without an order.
+    assert plan.count("SortMergeJoin") == 2 and plan.count("FileScan") == 2
+
+
+def test_parts_bought_together_with_repeats_and_missing_keys(spark):
+    # Made up for the test: a part twice in an order, lines without an order or a part, and a part bought alone.
+    lines = [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (2, 3), (None, 1), (None, 1), (None, 2), (3, None), (4, 4)]
+    found = bought_together(spark.createDataFrame(lines, "order_key BIGINT, part_key BIGINT"))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 1, 2, 2, 2 / 3), (1, 2, 3, 1, 1 / 3), (2, 1, 1, 2, 2 / 3), (2, 2, 3, 1, 1 / 3), (3, 1, 1, 1, 1.0), (3, 2, 2, 1, 1.0)]
